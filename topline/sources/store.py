@@ -12,7 +12,8 @@ from __future__ import annotations
 import datetime as _dt
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,18 @@ from pyspark.sql import types as T
 from topline.functions.dates import Windows, in_windows
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+
+@contextmanager
+def _overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
+    """Use ``mode`` for partition overwrites of catalog tables within the block."""
+    previous = spark.conf.get(_OVERWRITE_MODE, "static")
+    spark.conf.set(_OVERWRITE_MODE, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OVERWRITE_MODE, previous)
 
 
 class StoredTable:
@@ -55,21 +68,26 @@ class StoredTable:
         if self.partition_col:
             table_order.append(self.partition_col)
         types = {f.name: f.dataType for f in self.schema.fields}
-        return df.select(*[F.col(c).cast(types[c]).alias(c) for c in table_order])
+        bound = df.select(*[F.col(c).cast(types[c]).alias(c) for c in table_order])
+        if self.partition_col:
+            # Cluster rows by partition before the write so each date gets a few
+            # well-sized files; adaptive execution splits a date that is too large.
+            bound = bound.hint("rebalance", self.partition_col)
+        return bound
 
     # -- writing -------------------------------------------------------------------
     def replace(self, df: DataFrame) -> None:
         """Replace every stored row with ``df`` in one write."""
-        (self._bind(df).write.option("partitionOverwriteMode", "static")
-         .insertInto(self.name, overwrite=True))
+        with _overwrite_mode(self.spark, "static"):
+            self._bind(df).write.insertInto(self.name, overwrite=True)
         self.spark.catalog.refreshTable(self.name)
 
     def overwrite_partitions(self, df: DataFrame) -> None:
         """Replace the partitions that ``df`` has rows for and keep all others."""
         if not self.partition_col:
             raise ValueError(f"{self.name} is not partitioned")
-        (self._bind(df).write.option("partitionOverwriteMode", "dynamic")
-         .insertInto(self.name, overwrite=True))
+        with _overwrite_mode(self.spark, "dynamic"):
+            self._bind(df).write.insertInto(self.name, overwrite=True)
         self.spark.catalog.refreshTable(self.name)
 
     def empty_partitions(self, days: Sequence[_dt.date]) -> None:
@@ -81,11 +99,12 @@ class StoredTable:
         self.spark.createDataFrame([], T.StructType(data_cols)).createOrReplaceTempView(view)
         try:
             select = ", ".join(f"`{f.name}`" for f in data_cols)
-            for day in sorted(set(days)):
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE `{self.name}` PARTITION (`{self.partition_col}` = DATE'{day.isoformat()}') "
-                    f"SELECT {select} FROM {view}"
-                )
+            with _overwrite_mode(self.spark, "static"):
+                for day in sorted(set(days)):
+                    self.spark.sql(
+                        f"INSERT OVERWRITE TABLE `{self.name}` PARTITION (`{self.partition_col}` = DATE'{day.isoformat()}') "
+                        f"SELECT {select} FROM {view}"
+                    )
         finally:
             self.spark.catalog.dropTempView(view)
         self.spark.catalog.refreshTable(self.name)
