@@ -6,6 +6,7 @@ stopped; with a new folder it processes every file once.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,22 @@ DEVICE = ["dt", "program_id", "publisher_id", "trans_desktop", "trans_mobile", "
           "irev_desktop", "irev_mobile"]
 
 
+def feed_location(root: str, name: str) -> tuple[str, str | None]:
+    """Folder and file filter of feed ``name`` below ``root``.
+
+    A feed is normally the folder ``{root}/{name}.parquet`` receiving new files; a single
+    local file of that name is streamed from ``root`` with a file-name filter.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    local = path.removeprefix("file:")
+    if ("://" not in path or path.startswith("file:")) and os.path.isfile(local):
+        return root, f"{name}.parquet"
+    return path, None
+
+
 def _feed(spark: SparkSession, root: str, name: str, max_files: int | None) -> DataFrame:
-    return feeds.read_feed(spark, root, name, file_glob=f"{name}.parquet", max_files_per_trigger=max_files)
+    folder, glob = feed_location(root, name)
+    return feeds.read_feed(spark, folder, name, file_glob=glob, max_files_per_trigger=max_files)
 
 
 def run_to_end(spark: SparkSession, build: Callable[[], DataFrame], key: list[str], columns: list[str], name: str,
