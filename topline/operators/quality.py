@@ -42,8 +42,18 @@ def dimension_duplicates(accounts: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def duplicate_transaction_lines(txn: DataFrame) -> DataFrame:
-    """Transaction lines loaded more than once and the iGMB their extra copies add."""
-    per_row = txn.groupBy(*txn.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Transaction lines loaded more than once and the iGMB their extra copies add.
+
+    The repeated (trans_id, item_id) pairs are found first with a narrow aggregation of
+    the two ids; only the rows of those pairs are then grouped by whole row, so the wide
+    shuffle carries the duplicated lines rather than the whole fact table.
+    """
+    ids = ["trans_id", "item_id"]
+    repeated = (txn.groupBy(*ids).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                .select(*[F.col(c).alias(f"_r_{c}") for c in ids]))
+    cond = F.col("trans_id").eqNullSafe(F.col("_r_trans_id")) & F.col("item_id").eqNullSafe(F.col("_r_item_id"))
+    candidates = txn.join(repeated, cond, "left_semi")
+    per_row = candidates.groupBy(*txn.columns).agg(F.count(F.lit(1)).alias("_n"))
     extra = F.coalesce(F.col("igmb"), F.lit(0)) * (F.col("_n") - 1).cast("decimal(18,0)")
     return (per_row.groupBy("trans_id", "item_id")
             .agg(F.sum("_n").cast("bigint").alias("row_count"),
