@@ -4,6 +4,7 @@ import datetime as dt
 import uuid
 from decimal import Decimal as D
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -72,3 +73,15 @@ def test_jdbc_scan_split_by_date(spark, sf001):
     assert scanned.rdd.getNumPartitions() == 4
     assert compare.rows_of_spark(scanned.select("earning_id", "dt", "program_id", "earnings_usd")) == \
         compare.rows_of_spark(rows)
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_range_ranking_equals_window_ranking(spark, sf001, partitions):
+    t = Tables(spark, sf001)
+    from topline.operators.periods import with_calendar
+
+    rows = with_calendar(t.publisher_perf, t.retail_calendar, ["qtr_id"])
+    totals = ranking.labelled_totals(rows, t.publisher_accounts, t.publisher_models, ["qtr_id"])
+    by_window = ranking.rank_within(totals, ["qtr_id", "program_id"])
+    by_ranges = ranking.rank_by_ranges(totals, ["qtr_id", "program_id"], partitions=partitions)
+    assert compare.rows_of_spark(by_ranges) == compare.rows_of_spark(by_window.select(*by_ranges.columns))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from topline.config import DAILY_KEY, RESTATEMENT_WINDOWS
 from topline.functions.dates import Windows, in_windows, utc_date
-from topline.operators.merge import publisher_daily
 from topline.operators.periods import with_calendar
 from topline.operators.rollups import affiliate_rows
 from topline.operators.sellers import qualifying_segments
@@ -164,9 +163,3 @@ def monthly_reconciliation(stored: DataFrame, fresh: DataFrame, calendar: DataFr
         F.col("stored_spend").cast(MONEY_SUM).alias("stored_spend"), F.col("fresh_spend").cast(MONEY_SUM).alias("fresh_spend"),
         F.col("stored_clicks").cast("bigint").alias("stored_clicks"), F.col("fresh_clicks").cast("bigint").alias("fresh_clicks"),
     )
-
-
-def fresh_daily(txn: DataFrame, earnings: DataFrame, clicks: DataFrame, as_of: _dt.date | None,
-                windows: Windows) -> DataFrame:
-    """The daily rows a restatement would write (all dates with ``windows=None``)."""
-    return publisher_daily(txn, earnings, clicks, as_of, windows)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from topline.config import LOOKBACK_DAYS, TOP_N, UNATTRIBUTED_PUBLISHER, UNKNOWN_LABEL
 from topline.operators.periods import data_date, previous_quarter, quarter_dates, with_calendar
 from topline.schemas import MONEY_TOTAL
+from topline.session import shared_root
 
 LABELS = ["company_name", "bm", "sub_bm"]
 RANKING_COLUMNS = ["program_id", "publisher_id", "company_name", "bm", "sub_bm", "end_dt", "igmb", "rk"]
@@ -40,6 +41,38 @@ def rank_within(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
     return df.withColumn("rk", F.row_number().over(w).cast("int"))
 
 
+def rank_by_ranges(df: DataFrame, partition_cols: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """The ranks of :func:`rank_within`, computed without holding a whole group in one task.
+
+    Rows are range-partitioned on (group, rank order), so each partition holds a
+    contiguous slice of the global order and a large group spreads over many tasks. The
+    input is the aggregated totals, and this step materialises it once. Each
+    row is numbered within its slice, and each slice's offset is the number of rows of the
+    same group in earlier slices, taken from a count table with one row per group and
+    slice (bounded by the partition count, so it is broadcast).
+    """
+    groups = list(partition_cols)
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_root(spark)
+    # The slice of each row is fixed once, in a checkpoint in the shared folder: a
+    # recomputed range exchange may sample other bounds, and both the numbering and the
+    # counts below must see the same slices.
+    ranged = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in groups], *rank_order())
+              .withColumn("_slice", F.spark_partition_id())).checkpoint(eager=True)
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(*groups, "_slice").orderBy(*rank_order())))
+    before = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy(*groups, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+               .select(*[F.col(c).alias(f"_g_{c}") for c in groups], F.col("_slice").alias("_g_slice"), "_offset"))
+    cond = F.col("_slice") == F.col("_g_slice")
+    for c in groups:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    joined = local.join(F.broadcast(offsets), cond)
+    return joined.withColumn("rk", (F.col("_local") + F.col("_offset")).cast("int")).select(*df.columns, "rk")
+
+
 def labelled_totals(rows: DataFrame, accounts: DataFrame, models: DataFrame, group_cols: Sequence[str] = (),
                     unattributed: int = UNATTRIBUTED_PUBLISHER, unknown: str = UNKNOWN_LABEL) -> DataFrame:
     """iGMB total (desktop plus mobile, nulls as 0) and last active date per publisher and labels.
@@ -85,19 +118,24 @@ def publisher_ranking(perf: DataFrame, accounts: DataFrame, models: DataFrame, c
                       as_of: _dt.date, lookback: int = LOOKBACK_DAYS) -> DataFrame:
     """Every labelled publisher ranked within its programme by previous-quarter iGMB."""
     totals = publisher_quarter_totals(perf, accounts, models, calendar, as_of, lookback)
-    return rank_within(totals, ["program_id"]).select(*RANKING_COLUMNS)
+    return rank_by_ranges(totals, ["program_id"]).select(*RANKING_COLUMNS)
+
 
+def top_publishers(totals: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The first ``n`` ranks of each programme from the quarter totals.
 
-def top_publishers(ranking: DataFrame, n: int = TOP_N) -> DataFrame:
-    """The first ``n`` ranks of each programme (planned as a per-group limit before the shuffle)."""
-    return ranking.where(F.col("rk") <= F.lit(n))
+    Planned as a per-group limit: each task keeps at most ``n`` rows per programme before
+    the shuffle, so no task sees more than ``n`` times the number of input partitions.
+    """
+    return rank_within(totals, ["program_id"]).where(F.col("rk") <= F.lit(n)).select(*RANKING_COLUMNS)
 
 
 def market_report(ranking: DataFrame, markets: DataFrame, n: int | None = TOP_N,
                   only: Sequence[str] | None = None) -> DataFrame:
     """Leading publishers per market, a market summing the full ranking of its programmes.
 
-    ``markets`` maps market to programme (many to many); repeated pairs count once.
+    ``ranking`` may be the ranking or the quarter totals it ranks (only the totals are
+    used). ``markets`` maps market to programme (many to many); repeated pairs count once.
     """
     pairs = markets.select("market", "program_id").distinct()
     if only is not None:
@@ -105,17 +143,16 @@ def market_report(ranking: DataFrame, markets: DataFrame, n: int | None = TOP_N,
     summed = (ranking.join(F.broadcast(pairs), "program_id")
               .groupBy("market", "publisher_id", *LABELS)
               .agg(F.max("end_dt").alias("end_dt"), F.sum("igmb").cast(MONEY_TOTAL).alias("igmb")))
-    ranked = rank_within(summed, ["market"])
-    if n is not None:
-        ranked = ranked.where(F.col("rk") <= F.lit(n))
-    return ranked.select(*MARKET_COLUMNS)
+    if n is None:
+        return rank_by_ranges(summed, ["market"]).select(*MARKET_COLUMNS)
+    return rank_within(summed, ["market"]).where(F.col("rk") <= F.lit(n)).select(*MARKET_COLUMNS)
 
 
 def ranking_history(perf: DataFrame, accounts: DataFrame, models: DataFrame, calendar: DataFrame) -> DataFrame:
     """The ranking of every quarter that has performance rows, partial quarters included."""
     rows = with_calendar(perf, calendar, ["qtr_id"]).where(F.col("qtr_id").isNotNull())
     totals = labelled_totals(rows, accounts, models, group_cols=["qtr_id"])
-    return rank_within(totals, ["qtr_id", "program_id"]).select("qtr_id", *RANKING_COLUMNS)
+    return rank_by_ranges(totals, ["qtr_id", "program_id"]).select("qtr_id", *RANKING_COLUMNS)
 
 
 def rank_movement(perf: DataFrame, accounts: DataFrame, models: DataFrame, calendar: DataFrame,
@@ -125,7 +162,7 @@ def rank_movement(perf: DataFrame, accounts: DataFrame, models: DataFrame, calen
     chosen = (prev.select("qtr_id", F.lit("current").alias("period"))
               .unionByName(prev.select((F.col("qtr_id") - 1).alias("qtr_id"), F.lit("prior").alias("period"))))
     rows = _rows_of(perf, quarter_dates(calendar, chosen)).drop("qtr_id")
-    ranked = rank_within(labelled_totals(rows, accounts, models, group_cols=["period"]), ["period", "program_id"])
+    ranked = rank_by_ranges(labelled_totals(rows, accounts, models, group_cols=["period"]), ["period", "program_id"])
     keys = ["program_id", "publisher_id", *LABELS]
     cur = ranked.where(F.col("period") == "current").select(*keys, "igmb", "rk")
     prior = ranked.where(F.col("period") == "prior").select(

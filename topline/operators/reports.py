@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from topline.config import RESTATEMENT_WINDOWS, UNATTRIBUTED_PUBLISHER
 from topline.functions.dates import Windows, window_id
-from topline.operators.merge import publisher_daily
 from topline.operators.periods import with_calendar
 from topline.operators.rollups import affiliate_rows
 from topline.operators.sellers import flag_b2c
@@ -149,8 +148,3 @@ def distinct_sellers_approx(txn: DataFrame, calendar: DataFrame, rsd: float = 0.
         F.approx_count_distinct("seller_id", rsd).cast("bigint").alias("sellers"),
         F.count(F.lit(1)).cast("bigint").alias("lines"),
     )
-
-
-def daily_for_periods(txn: DataFrame, earnings: DataFrame, clicks: DataFrame, as_of: _dt.date,
-                      windows: Windows = RESTATEMENT_WINDOWS) -> DataFrame:
-    return publisher_daily(txn, earnings, clicks, as_of, windows)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from topline.config import MARKETS, TOP_N
 from topline.operators.freshness import freshness_gate, source_freshness
-from topline.operators.ranking import MARKET_COLUMNS, market_report, publisher_ranking
+from topline.operators.ranking import MARKET_COLUMNS, market_report, publisher_quarter_totals
 from topline.plans.status import record
 from topline.schemas import MARKET_REPORT
 from topline.sources.store import write_market_extracts
@@ -42,9 +42,9 @@ def publish_market_extracts(sources: Tables, perf: DataFrame, extracts_path: str
            f"stale_sources={gate['stale_sources']}")
     if not ready:
         return spark.createDataFrame([], MARKET_REPORT)
-    ranking = publisher_ranking(perf, sources.publisher_accounts, sources.publisher_models,
-                                sources.retail_calendar, as_of)
-    report = market_report(ranking, sources.market_programs, n=n, only=markets)
+    totals = publisher_quarter_totals(perf, sources.publisher_accounts, sources.publisher_models,
+                                      sources.retail_calendar, as_of)
+    report = market_report(totals, sources.market_programs, n=n, only=markets)
     write_market_extracts(report, extracts_path)
     record(spark, status_path, job, as_of, "extracts", "written", ",".join(markets))
     return read_extracts(spark, extracts_path, markets)

@@ -222,12 +222,12 @@ def publisher_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def top_publishers(spark: SparkSession, root: str) -> DataFrame:
     """The 125 leading publishers of each programme."""
-    return ranking.top_publishers(publisher_ranking(spark, root))
+    return ranking.top_publishers(publisher_quarter_totals(spark, root))
 
 
 def market_report(spark: SparkSession, root: str) -> DataFrame:
     """The 125 leading publishers of each report market."""
-    return ranking.market_report(publisher_ranking(spark, root), Tables(spark, root).market_programs)
+    return ranking.market_report(publisher_quarter_totals(spark, root), Tables(spark, root).market_programs)
 
 
 def ranking_history(spark: SparkSession, root: str) -> DataFrame:
