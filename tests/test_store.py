@@ -1,14 +1,19 @@
 """Restatement, replacement and extracts of the stored tables, in fresh folders."""
 
 import datetime as dt
+import os
+import subprocess
+import sys
 import uuid
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from topline import schemas
+from topline.plans.publication import read_extracts
 from topline.session import scratch_dir
-from topline.sources.store import StoredTable, read_watermarks, write_market_extracts
+from topline.sources.store import StoredTable, VersionedTable, read_watermarks, write_market_extracts
 
 AS_OF = dt.date(2018, 2, 26)
 
@@ -46,15 +51,59 @@ def test_replace_binds_by_name(spark):
     assert table.read().first().igmb_desktop == D("3.00")
 
 
-def test_extract_folders_per_market(spark):
+def test_extracts_replace_requested_markets_only(spark):
     base = scratch_dir(spark, "extract-test")
-    rows = [("ES", 1, "a", "x", "y", day(1), D("1"), 1), ("FR", 2, "b", "x", "y", day(1), D("2"), 1)]
+    rows = [(m, k, "a", "x", "y", day(1), D("1"), 1) for k, m in enumerate(("ES", "FR", "IT"))]
     df = spark.createDataFrame(rows, schemas.MARKET_REPORT)
-    write_market_extracts(df, f"{base}/x")
-    back = spark.read.parquet(f"{base}/x/market=FR").collect()
-    assert len(back) == 1 and back[0].publisher_id == 2
-    write_market_extracts(df.where(F.col("market") == "ES"), f"{base}/x")
-    assert spark.read.parquet(f"{base}/x").count() == 2
+    assert read_extracts(spark, base).count() == 0
+    write_market_extracts(df, base, ["ES", "FR", "IT"])
+    write_market_extracts(df.where(F.col("market") == "ES"), base, ["ES", "FR"])
+    assert {r.market for r in read_extracts(spark, base).collect()} == {"ES", "IT"}
+
+
+def test_failed_replace_keeps_the_old_rows(spark):
+    table, base = _table(spark)
+    versioned = VersionedTable(spark, f"{base}/versioned", schemas.PUBLISHER_PERF)
+    good = _rows(spark, [(day(1), 1), (day(500), 2)])
+    bad = good.withColumn("clicks", F.raise_error(F.lit("broken on purpose")).cast("long"))
+    for stored in (table, versioned):
+        stored.replace(good)
+        with pytest.raises(Exception, match="broken on purpose"):
+            stored.replace(bad)
+        assert stored.read().count() == 2
+        stored.replace(good.where(F.col("dt") == day(1)))
+        assert [r.dt for r in stored.read().collect()] == [day(1)]
+
+
+SECOND_PROCESS = """
+import datetime as dt, sys
+from decimal import Decimal as D
+from topline import schemas
+from topline.session import build_session
+from topline.sources.store import StoredTable
+spark = build_session("local[2]", extra_conf={"spark.checkpoint.dir": sys.argv[1], "spark.sql.warehouse.dir": sys.argv[1] + "/w"})
+table = StoredTable(spark, "daily", sys.argv[1] + "/daily", schemas.PUBLISHER_PERF)
+z = D("0")
+rows = [(dt.date.fromisoformat(d), 1, 7, 0, 0, D(v), z, z, 0, z, z) for d, v in (x.split("=") for x in sys.argv[3:])]
+fresh = spark.createDataFrame(rows, schemas.PUBLISHER_PERF)
+if sys.argv[2] == "seed":
+    table.replace(fresh)
+else:
+    table.restate(fresh, dt.date(2018, 2, 26), ((0, 40),), sys.argv[1] + "/staging")
+print("ROWS", sorted((r.dt.isoformat(), int(r.igmb_desktop)) for r in table.read().collect()))
+"""
+
+
+def test_table_survives_a_new_process(tmp_path):
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+    def run(*args):
+        done = subprocess.run([sys.executable, "-c", SECOND_PROCESS, str(tmp_path), *args], capture_output=True, text=True,
+                              env=os.environ | {"PYTHONPATH": root}, cwd=tmp_path, check=True)
+        return done.stdout.split("ROWS ")[1].strip()
+
+    run("seed", "2017-06-01=1", "2018-02-20=2", "2018-02-21=3")
+    assert run("restate", "2018-02-20=9") == str([("2017-06-01", 1), ("2018-02-20", 9)])
 
 
 def test_current_watermark_uses_latest_update(spark):

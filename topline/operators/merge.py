@@ -64,20 +64,11 @@ def merge_daily(parts: Mapping[str, DataFrame], null_keys: str = "match", count_
         merged = merged.withColumn("irev_desktop", F.col("igmb_desktop")).withColumn("irev_mobile", F.col("igmb_mobile"))
     merged = merged.select(*DAILY_COLUMNS)
     if null_keys == "separate":
-        merged = _distinct_null_keys(merged)
+        # Only null-part keys can repeat a row; the aggregate is small, so all of it may pass.
+        merged = merged.distinct()
     return merged
 
 
-def _distinct_null_keys(df: DataFrame) -> DataFrame:
-    """Keep rows of complete keys as they are and drop repeated rows among null-part keys.
-
-    Both branches read the same aggregate, whose shuffle Spark reuses; only the
-    (rare) null-part rows pass through the extra distinct.
-    """
-    has_null = key_has_null(K)
-    return df.where(~has_null).unionByName(df.where(has_null).distinct())
-
-
 def publisher_daily(txn: DataFrame, earnings: DataFrame, clicks: DataFrame, as_of: _dt.date | None = None,
                     windows: Windows = RESTATEMENT_WINDOWS, compat: bool = False) -> DataFrame:
     """One zero-filled row per key found in spend, valid clicks or affiliate transactions.

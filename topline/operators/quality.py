@@ -69,12 +69,11 @@ def orphan_seller_transactions(txn: DataFrame, sellers: DataFrame) -> DataFrame:
     rows = affiliate_rows(txn, windows=None)
     per_seller = rows.groupBy("seller_id").agg(F.count(F.lit(1)).alias("_rows"), F.sum("igmb").alias("_igmb"))
     known = sellers.select("seller_id", "site_id", F.lit(True).alias("_known"))
-    keyed = per_seller.where(F.col("seller_id").isNotNull()).join(known, "seller_id", "left")
+    keyed = per_seller.join(known, "seller_id", "left")
     reason = (F.when(F.col("seller_id").isNull(), F.lit("null_seller"))
               .when(F.col("_known").isNull(), F.lit("unknown_seller"))
               .when(F.col("site_id").isNull(), F.lit("null_site")))
-    tagged = (keyed.unionByName(per_seller.where(F.col("seller_id").isNull()), allowMissingColumns=True)
-              .select(reason.alias("reason"), "_rows", "_igmb").where(F.col("reason").isNotNull()))
+    tagged = keyed.select(reason.alias("reason"), "_rows", "_igmb").where(F.col("reason").isNotNull())
     return tagged.groupBy("reason").agg(F.sum("_rows").cast("bigint").alias("row_count"),
                                         F.sum("_igmb").cast(MONEY_SUM).alias("igmb"))
 
@@ -86,6 +85,7 @@ def overlapping_segments(segments: DataFrame, open_end: _dt.date = _dt.date(9999
     the running sum per seller is the number of rows covering a day.
     """
     qual = qualifying_segments(segments)
+    qual = qual.where(F.col("end_dt") >= F.col("beg_dt"))  # a row that ends before it begins covers no day
     starts = qual.select("seller_id", F.col("beg_dt").alias("day"), F.lit(1).alias("delta"))
     ends = (qual.where(F.col("end_dt") < F.lit(open_end))
             .select("seller_id", F.date_add(F.col("end_dt"), 1).alias("day"), F.lit(-1).alias("delta")))

@@ -141,10 +141,10 @@ def b2c_share_quarterly(txn: DataFrame, sellers: DataFrame, segments: DataFrame,
     return sums.select("*", _ratio(F.col("b2c_igmb"), F.col("total_igmb")).alias("b2c_share"))
 
 
-def distinct_sellers_approx(txn: DataFrame, calendar: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct sellers (HyperLogLog++) and exact line count per quarter and publisher."""
+def distinct_sellers_approx(txn: DataFrame, calendar: DataFrame, lg_k: int = 13) -> DataFrame:
+    """Estimated distinct sellers (HyperLogLog sketches) and exact line count per quarter and publisher."""
     rows = with_calendar(affiliate_rows(txn, windows=None), calendar, ["qtr_id"])
     return rows.groupBy("qtr_id", "program_id", "publisher_id").agg(
-        F.approx_count_distinct("seller_id", rsd).cast("bigint").alias("sellers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("seller_id", lg_k)).cast("bigint").alias("sellers"),
         F.count(F.lit(1)).cast("bigint").alias("lines"),
     )

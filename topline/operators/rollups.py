@@ -135,10 +135,10 @@ def device_daily(txn: DataFrame, as_of: _dt.date | None = None, windows: Windows
 
 
 def device_daily_approx(txn: DataFrame, as_of: _dt.date | None = None, windows: Windows = RESTATEMENT_WINDOWS,
-                        rsd: float = 0.01) -> DataFrame:
-    """Device split with HyperLogLog++ estimates of the line counts, in a single aggregation.
+                        lg_k: int = 13) -> DataFrame:
+    """Device split with HyperLogLog sketch estimates of the line counts, in a single aggregation.
 
-    Sums are exact. With ``rsd=0.01`` an estimate stays well within 5 % of the exact count;
+    Sums are exact. Sketches of small groups stay small. With ``lg_k=13`` an estimate stays well within 5 % of the exact count;
     a class without lines counts 0.
     """
     rows = affiliate_rows(txn, as_of, windows)
@@ -146,8 +146,8 @@ def device_daily_approx(txn: DataFrame, as_of: _dt.date | None = None, windows:
     present = F.col("trans_id").isNotNull() & F.col("item_id").isNotNull()
     line = F.when(present, F.xxhash64("trans_id", "item_id"))
     return rows.groupBy(*K).agg(
-        F.approx_count_distinct(F.when(~mobile, line), rsd).cast("bigint").alias("trans_desktop"),
-        F.approx_count_distinct(F.when(mobile, line), rsd).cast("bigint").alias("trans_mobile"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(~mobile, line), lg_k)).cast("bigint").alias("trans_desktop"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(mobile, line), lg_k)).cast("bigint").alias("trans_mobile"),
         _class_sum(mobile, "igmb", False).cast(MONEY_SUM).alias("igmb_desktop"),
         _class_sum(mobile, "igmb", True).cast(MONEY_SUM).alias("igmb_mobile"),
         _class_sum(mobile, "irev", False).cast(MONEY_SUM).alias("irev_desktop"),

@@ -37,19 +37,14 @@ def segment_interval_join(rows: DataFrame, segments: DataFrame) -> DataFrame:
     """Left point-in-time join: each row meets every qualifying segment row of its seller
     valid on its date (``beg_dt <= dt <= end_dt``), or one null match.
 
-    Rows without a seller can match nothing; they bypass the join instead of being
-    shuffled together into one partition.
+    Rows without a seller can match nothing; a salt spreads them over the join's partitions.
     """
     qual = qualifying_segments(segments).select(
         F.col("seller_id").alias("_seg_seller_id"), "beg_dt", "end_dt", "group_cd", "segment_cd")
-    keyed = rows.where(F.col("seller_id").isNotNull())
-    cond = (F.col("seller_id") == F.col("_seg_seller_id")) & F.col("dt").between(F.col("beg_dt"), F.col("end_dt"))
-    joined = keyed.join(qual, cond, "left").drop("_seg_seller_id")
-    unkeyed = rows.where(F.col("seller_id").isNull()).select(
-        *rows.columns,
-        F.lit(None).cast("date").alias("beg_dt"), F.lit(None).cast("date").alias("end_dt"),
-        F.lit(None).cast("int").alias("group_cd"), F.lit(None).cast("int").alias("segment_cd"))
-    return joined.unionByName(unkeyed)
+    salted = rows.withColumn("_spread", F.coalesce("seller_id", F.xxhash64(*rows.columns)))
+    cond = ((F.col("seller_id") == F.col("_seg_seller_id")) & (F.col("_spread") == F.col("_seg_seller_id"))
+            & F.col("dt").between(F.col("beg_dt"), F.col("end_dt")))
+    return salted.join(qual, cond, "left").drop("_seg_seller_id", "_spread")
 
 
 def seller_days(rows: DataFrame) -> DataFrame:
@@ -135,9 +130,7 @@ def b2c_daily(txn: DataFrame, sellers: DataFrame, segments: DataFrame, as_of: _d
 
 
 def flag_b2c(rows: DataFrame, sellers: DataFrame, segments: DataFrame) -> DataFrame:
-    """Add ``is_b2c`` to every row; rows without a seller bypass the join as not B2C."""
+    """Add ``is_b2c`` to every row; rows without a seller are not B2C. The date in the key spreads them."""
     classes = classify_seller_days(seller_days(rows), sellers, segments).select("seller_id", "dt", "is_b2c")
-    keyed = rows.where(F.col("seller_id").isNotNull()).join(classes, ["seller_id", "dt"], "left")
-    keyed = keyed.select(*rows.columns, F.coalesce(F.col("is_b2c"), F.lit(False)).alias("is_b2c"))
-    unkeyed = rows.where(F.col("seller_id").isNull()).select(*rows.columns, F.lit(False).alias("is_b2c"))
-    return keyed.unionByName(unkeyed)
+    flagged = rows.join(classes, ["seller_id", "dt"], "left")
+    return flagged.select(*rows.columns, F.coalesce(F.col("is_b2c"), F.lit(False)).alias("is_b2c"))

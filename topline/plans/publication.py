@@ -13,13 +13,13 @@ from topline.operators.freshness import freshness_gate, source_freshness
 from topline.operators.ranking import MARKET_COLUMNS, market_report, publisher_quarter_totals
 from topline.plans.status import record
 from topline.schemas import MARKET_REPORT
-from topline.sources.store import write_market_extracts
+from topline.sources.store import VersionedTable, write_market_extracts
 from topline.sources.tables import Tables
 
 
 def read_extracts(spark: SparkSession, path: str, markets: Sequence[str] | None = None) -> DataFrame:
-    """Rows of the market extracts below ``path`` (one ``market=XX`` folder per market)."""
-    df = spark.read.schema(MARKET_REPORT).parquet(path).select(*MARKET_COLUMNS)
+    """The current rows of the market extracts below ``path``."""
+    df = VersionedTable(spark, path, MARKET_REPORT, "market").read().select(*MARKET_COLUMNS)
     if markets is not None:
         df = df.where(F.col("market").isin(*markets))
     return df
@@ -45,6 +45,6 @@ def publish_market_extracts(sources: Tables, perf: DataFrame, extracts_path: str
     totals = publisher_quarter_totals(perf, sources.publisher_accounts, sources.publisher_models,
                                       sources.retail_calendar, as_of)
     report = market_report(totals, sources.market_programs, n=n, only=markets)
-    write_market_extracts(report, extracts_path)
+    write_market_extracts(report, extracts_path, markets)
     record(spark, status_path, job, as_of, "extracts", "written", ",".join(markets))
     return read_extracts(spark, extracts_path, markets)

@@ -1,8 +1,9 @@
 """The quarterly ranking job.
 
-If the weekly report is due (the latest performance date has reached its watermark)
-and the stored ranking no longer covers the previous quarter, the ranking is rebuilt
-and replaced whole, the ES and FR extracts are refreshed, and both watermarks advance.
+If the weekly report is due (the latest performance date has reached its watermark), the
+ES and FR extracts are refreshed and the weekly watermark advances. Before that, a stored
+ranking that no longer covers the previous quarter is rebuilt and replaced whole, and its
+own watermark advances too.
 """
 
 from __future__ import annotations
@@ -19,15 +20,15 @@ from topline.operators.periods import data_date, next_due_date
 from topline.operators.ranking import market_report, previous_quarter_of, publisher_ranking
 from topline.plans.status import record
 from topline.schemas import PUBLISHER_RANKING, REPORT_CONTROL
-from topline.sources.store import StoredTable, append_rows, write_market_extracts
+from topline.sources.store import VersionedTable, append_rows, write_market_extracts
 from topline.sources.tables import Tables
 
 
-def quarterly_ranking_job(sources: Tables, perf: DataFrame, ranking_table: StoredTable, control_path: str,
+def quarterly_ranking_job(sources: Tables, perf: DataFrame, ranking_table: VersionedTable, control_path: str,
                           extracts_path: str, status_path: str, as_of: _dt.date,
                           markets: Sequence[str] = RANKING_JOB_MARKETS, n: int = TOP_N, force: bool = False,
                           job: str = "quarterly_ranking") -> DataFrame:
-    """Rebuild the stored ranking when due and stale; return the rows written (empty otherwise)."""
+    """Run the report if it is due; return the ranking rows written (none if the ranking was current)."""
     spark = sources.spark
     control = spark.read.schema(REPORT_CONTROL).parquet(control_path)
     due = report_due(perf, control, as_of).first()
@@ -36,17 +37,17 @@ def quarterly_ranking_job(sources: Tables, perf: DataFrame, ranking_table: Store
         return spark.createDataFrame([], PUBLISHER_RANKING)
     calendar = sources.retail_calendar
     stale = ranking_stale(previous_quarter_of(perf, calendar, as_of), control, force=force).first()
-    if not stale["rebuild"]:
-        record(spark, status_path, job, as_of, "rebuild", "skipped", f"ranked_through={stale['ranked_through']}")
-        return spark.createDataFrame([], PUBLISHER_RANKING)
-    ranking_table.replace(publisher_ranking(perf, sources.publisher_accounts, sources.publisher_models, calendar, as_of))
+    rebuild = bool(stale["rebuild"])
+    if rebuild:
+        ranking_table.replace(publisher_ranking(perf, sources.publisher_accounts, sources.publisher_models, calendar, as_of))
     stored = ranking_table.read()
-    write_market_extracts(market_report(stored, sources.market_programs, n=n, only=markets), extracts_path)
+    write_market_extracts(market_report(stored, sources.market_programs, n=n, only=markets), extracts_path, markets)
     now = F.lit(_dt.datetime.now(_dt.timezone.utc)).cast("timestamp")
     weekly = next_due_date(calendar, data_date(perf, as_of)).select(
         F.lit(WEEKLY_REPORT).alias("report"), F.col("next_due_dt").alias("watermark_dt"), now.alias("updated_ts"))
     ranked = stored.agg(F.max("end_dt").alias("watermark_dt")).select(
-        F.lit(RANKING_REPORT).alias("report"), "watermark_dt", now.alias("updated_ts"))
+        F.lit(RANKING_REPORT).alias("report"), "watermark_dt", now.alias("updated_ts")).where(F.lit(rebuild))
     append_rows(weekly.unionByName(ranked).where(F.col("watermark_dt").isNotNull()), control_path)
-    record(spark, status_path, job, as_of, "rebuild", "written", ",".join(markets))
-    return stored
+    record(spark, status_path, job, as_of, "rebuild", "written" if rebuild else "skipped", f"ranked_through={stale['ranked_through']}")
+    record(spark, status_path, job, as_of, "extracts", "written", ",".join(markets))
+    return stored if rebuild else spark.createDataFrame([], PUBLISHER_RANKING)

@@ -5,7 +5,8 @@ from topline.sources.store import (
     StoredTable,
     append_rows,
     read_watermarks,
+    VersionedTable,
     write_market_extracts,
 )
 
-__all__ = ["Tables", "read_table", "StoredTable", "append_rows", "read_watermarks", "write_market_extracts"]
+__all__ = ["Tables", "read_table", "StoredTable", "VersionedTable", "append_rows", "read_watermarks", "write_market_extracts"]

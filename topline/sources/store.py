@@ -1,10 +1,13 @@
-"""Stored result tables: restatement by date windows, whole replacement, extracts, control rows.
+"""Stored result tables: restatement by date windows, versioned replacement, control rows.
 
 A stored table is Parquet partitioned by its date column and registered in the session
 catalog over its folder. Restating writes the fresh window rows first, with dynamic
 partition overwrite (Spark swaps in only the partitions that received rows), and only
 then empties the window partitions that no fresh row replaced. Both steps are
 idempotent, so a rerun, or a resumed run, leaves the table as one complete run did.
+
+A versioned table never overwrites: new rows go to a folder of their own, and one small
+append makes them current.
 """
 
 from __future__ import annotations
@@ -18,8 +21,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from topline.functions.dates import Windows, in_windows
+from topline.session import scratch_dir
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -37,10 +42,12 @@ def _overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
 
 
 class StoredTable:
-    """A result table with a fixed layout, stored at ``path`` and bound by column name."""
+    """A result table with a fixed layout, stored at ``path`` and bound by column name.
+
+    Opening a folder that an earlier session wrote brings its partitions into the catalog.
+    """
 
-    def __init__(self, spark: SparkSession, name: str, path: str, schema: T.StructType,
-                 partition_col: str | None = "dt"):
+    def __init__(self, spark: SparkSession, name: str, path: str, schema: T.StructType, partition_col: str = "dt"):
         if not _NAME.match(name):
             raise ValueError(f"not a plain table name: {name!r}")
         self.spark = spark
@@ -50,8 +57,10 @@ class StoredTable:
         self.partition_col = partition_col
         self.columns = list(schema.fieldNames())
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        parts = f" PARTITIONED BY (`{partition_col}`)" if partition_col else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` ({cols}) USING parquet{parts} LOCATION '{path}'")
+        # An append of no rows makes the folder where it is missing, whatever store it is in.
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(partition_col).parquet(path)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` ({cols}) USING parquet PARTITIONED BY (`{partition_col}`) LOCATION '{path}'")
+        spark.catalog.recoverPartitions(name)
 
     # -- reading -------------------------------------------------------------------
     def read(self) -> DataFrame:
@@ -64,28 +73,20 @@ class StoredTable:
         missing = [c for c in self.columns if c not in df.columns]
         if missing:
             raise ValueError(f"{self.name}: missing columns {missing}")
-        table_order = [c for c in self.columns if c != self.partition_col]
-        if self.partition_col:
-            table_order.append(self.partition_col)
+        table_order = [*(c for c in self.columns if c != self.partition_col), self.partition_col]
         types = {f.name: f.dataType for f in self.schema.fields}
         bound = df.select(*[F.col(c).cast(types[c]).alias(c) for c in table_order])
-        if self.partition_col:
-            # Cluster rows by partition before the write so each date gets a few
-            # well-sized files; adaptive execution splits a date that is too large.
-            bound = bound.hint("rebalance", self.partition_col)
-        return bound
+        # Cluster rows by partition before the write so each date gets a few
+        # well-sized files; adaptive execution splits a date that is too large.
+        return bound.hint("rebalance", self.partition_col)
 
     # -- writing -------------------------------------------------------------------
     def replace(self, df: DataFrame) -> None:
-        """Replace every stored row with ``df`` in one write."""
-        with _overwrite_mode(self.spark, "static"):
-            self._bind(df).write.insertInto(self.name, overwrite=True)
-        self.spark.catalog.refreshTable(self.name)
+        """Replace every stored row with ``df``. If computing ``df`` fails, the old rows are untouched."""
+        self.restate(df, None, None, scratch_dir(self.spark, self.name))
 
     def overwrite_partitions(self, df: DataFrame) -> None:
         """Replace the partitions that ``df`` has rows for and keep all others."""
-        if not self.partition_col:
-            raise ValueError(f"{self.name} is not partitioned")
         with _overwrite_mode(self.spark, "dynamic"):
             self._bind(df).write.insertInto(self.name, overwrite=True)
         self.spark.catalog.refreshTable(self.name)
@@ -109,16 +110,16 @@ class StoredTable:
             self.spark.catalog.dropTempView(view)
         self.spark.catalog.refreshTable(self.name)
 
-    def restate(self, fresh: DataFrame, as_of: _dt.date, windows: Windows, staging_path: str) -> dict[str, int]:
+    def restate(self, fresh: DataFrame, as_of: _dt.date | None, windows: Windows | None, staging_path: str) -> dict[str, int]:
         """Make the window dates hold exactly the fresh rows; leave all other dates alone.
 
+        ``windows=None`` means every date.
+
         The fresh rows are first written to ``staging_path`` (a new folder in the shared
         scratch area), which fixes them for the rest of the run and cuts their lineage.
         """
         col = self.partition_col
-        if not col:
-            raise ValueError(f"{self.name} is not partitioned")
-        window = in_windows(F.col(col), as_of, windows)
+        window = F.lit(True) if windows is None else in_windows(F.col(col), as_of, windows)
         self._bind(fresh.where(window)).write.mode("errorifexists").parquet(staging_path)
         staged = self.spark.read.parquet(staging_path)
         fresh_days = {r[0] for r in staged.select(col).distinct().collect()}
@@ -134,10 +135,46 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def write_market_extracts(df: DataFrame, path: str) -> None:
-    """Write one extract folder per market (``market=XX``), replacing only those markets."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("market").parquet(path))
+class VersionedTable:
+    """Rows that are replaced in one commit: all of them, or those of some values of ``part_col``.
+
+    Every write goes to a new version folder; a row in the commit history then makes it
+    current. A write that fails leaves the last version in place.
+    """
+
+    COMMITS = "part string, version string, committed_ts timestamp"
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, part_col: str | None = None):
+        self.spark, self.path, self.schema, self.part_col = spark, path, schema, part_col
+
+    def replace(self, df: DataFrame, parts: Sequence[str] = ("",)) -> None:
+        """Make ``df`` the rows of ``parts``; a part without rows in ``df`` is empty afterwards."""
+        version = uuid.uuid4().hex
+        df.select(*(F.col(f.name).cast(f.dataType) for f in self.schema)).write.parquet(f"{self.path}/versions/{version}")
+        now = _dt.datetime.now(_dt.timezone.utc)
+        append_rows(self.spark.createDataFrame([(part, version, now) for part in parts], self.COMMITS).coalesce(1), f"{self.path}/commits")
+
+    def read(self) -> DataFrame:
+        """The current rows; none before the first commit."""
+        rows = self.spark.createDataFrame([], self.schema)
+        try:
+            commits = self.spark.read.schema(self.COMMITS).parquet(f"{self.path}/commits")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return rows
+        current: dict[str, list[str]] = {}
+        for part, version in commits.groupBy("part").agg(F.max_by("version", "committed_ts")).collect():
+            current.setdefault(version, []).append(part)
+        for version, parts in current.items():
+            found = self.spark.read.schema(self.schema).parquet(f"{self.path}/versions/{version}")
+            rows = rows.unionByName(found.where(F.col(self.part_col).isin(parts)) if self.part_col else found)
+        return rows
+
+
+def write_market_extracts(df: DataFrame, path: str, markets: Sequence[str]) -> None:
+    """Replace the extracts of ``markets``, also of those without rows, and keep the others."""
+    VersionedTable(df.sparkSession, path, df.schema, "market").replace(df, markets)
 
 
 def read_watermarks(control: DataFrame) -> DataFrame:

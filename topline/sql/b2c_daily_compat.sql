@@ -1,17 +1,16 @@
--- Left joins to the seller and to every qualifying segment row valid on the date, so a
--- row repeats once per matching segment row; lines counted by run-together ids.
-WITH r AS MATERIALIZED (SELECT * FROM txn_fact WHERE channel_id = 6 AND (dt BETWEEN DATE '2018-01-17' AND DATE '2018-02-26' OR dt BETWEEN DATE '2017-11-18' AND DATE '2017-11-28' OR dt BETWEEN DATE '2017-02-16' AND DATE '2017-02-26')), q AS MATERIALIZED (
-    SELECT * FROM seller_segment_hist
-    WHERE group_cd BETWEEN 36 AND 41 AND segment_cd IN (1, 2, 3, 7, 8, 9, 13, 14, 15, 19, 20, 21, 25, 26, 27, 31, 32, 33)
-),
-j AS MATERIALIZED (
-    SELECT r.*, a.site_id, a.designation_id, q.seller_id AS seg_seller
-    FROM r LEFT JOIN seller_accounts a ON r.seller_id = a.seller_id
-    LEFT JOIN q ON r.seller_id = q.seller_id AND r.dt BETWEEN q.beg_dt AND q.end_dt
+-- A line of a business seller weighs as much as the number of qualifying segment rows valid on its
+-- day, and 1 if there is none. Lines are told apart by their ids written one after the other.
+WITH weighed AS (
+    SELECT t.*, s.site_id, s.designation_id,
+           (SELECT COUNT(*) FROM seller_segment_hist h
+            WHERE h.seller_id = t.seller_id AND h.beg_dt <= t.dt AND t.dt <= h.end_dt AND h.group_cd BETWEEN 36 AND 41
+              AND h.segment_cd IN (1, 2, 3, 7, 8, 9, 13, 14, 15, 19, 20, 21, 25, 26, 27, 31, 32, 33)) AS matches
+    FROM (SELECT * FROM txn_fact WHERE channel_id = 6 AND (dt BETWEEN DATE '2018-01-17' AND DATE '2018-02-26' OR dt BETWEEN DATE '2017-11-18' AND DATE '2017-11-28' OR dt BETWEEN DATE '2017-02-16' AND DATE '2017-02-26')) t JOIN seller_accounts s USING (seller_id)
 )
 SELECT program_id, publisher_id, dt,
-       CAST(SUM(igmb) AS DECIMAL(28,2)) AS igmb, CAST(SUM(irev) AS DECIMAL(28,2)) AS irev,
-       CAST(COUNT(DISTINCT CAST(trans_id AS VARCHAR) || CAST(item_id AS VARCHAR)) AS BIGINT) AS trans
-FROM j
-WHERE (site_id IN (0, 100, 15) AND seg_seller IS NOT NULL) OR (site_id NOT IN (0, 100, 15) AND designation_id = 2)
-GROUP BY dt, program_id, publisher_id
+       CAST(SUM(igmb * GREATEST(matches, 1)) AS DECIMAL(28,2)) AS igmb,
+       CAST(SUM(irev * GREATEST(matches, 1)) AS DECIMAL(28,2)) AS irev,
+       COUNT(DISTINCT CAST(trans_id AS VARCHAR) || CAST(item_id AS VARCHAR)) AS trans
+FROM weighed
+WHERE CASE WHEN site_id IN (0, 15, 100) THEN matches > 0 ELSE site_id IS NOT NULL AND designation_id = 2 END
+GROUP BY ALL

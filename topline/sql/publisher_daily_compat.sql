@@ -1,43 +1,26 @@
--- Three full joins on equal keys: clicks with spend, spend with the sentinel-counted
--- device split (iREV columns carry iGMB), then the two merges; repeated rows once.
-WITH s AS MATERIALIZED (
-    SELECT dt, program_id, publisher_id, SUM(COALESCE(earnings_usd, 0)) AS spend
-    FROM publisher_earnings WHERE (dt BETWEEN DATE '2018-01-17' AND DATE '2018-02-26' OR dt BETWEEN DATE '2017-11-18' AND DATE '2017-11-28' OR dt BETWEEN DATE '2017-02-16' AND DATE '2017-02-26') GROUP BY dt, program_id, publisher_id
-), c AS MATERIALIZED (
-    SELECT dt, program_id, publisher_id, COUNT(click_id) AS clicks
-    FROM click_fact WHERE reason_cd = 0 AND (dt BETWEEN DATE '2018-01-17' AND DATE '2018-02-26' OR dt BETWEEN DATE '2017-11-18' AND DATE '2017-11-28' OR dt BETWEEN DATE '2017-02-16' AND DATE '2017-02-26') GROUP BY dt, program_id, publisher_id
-), r AS MATERIALIZED (
-    SELECT *, COALESCE(device_type_id IN (2, 3), FALSE) AS mob
-    FROM txn_fact WHERE channel_id = 6 AND (dt BETWEEN DATE '2018-01-17' AND DATE '2018-02-26' OR dt BETWEEN DATE '2017-11-18' AND DATE '2017-11-28' OR dt BETWEEN DATE '2017-02-16' AND DATE '2017-02-26')
-), d AS MATERIALIZED (
+-- Every source adds its measures to a key, and 0 for the rest. A key with a null part is kept
+-- apart by source, and rows that come out equal count once.
+WITH measures AS (
+    SELECT 'spend' AS origin, dt, program_id, publisher_id, COALESCE(earnings_usd, 0) AS spend, 0 AS click,
+           NULL AS line, FALSE AS mobile, 0 AS igmb
+    FROM publisher_earnings
+    UNION ALL
+    SELECT 'clicks', dt, program_id, publisher_id, 0, CASE WHEN click_id IS NULL THEN 0 ELSE 1 END, NULL, FALSE, 0
+    FROM click_fact WHERE reason_cd = 0
+    UNION ALL
+    SELECT 'lines', dt, program_id, publisher_id, 0, 0, line_id, COALESCE(device_type_id, 0) IN (2, 3), igmb
+    FROM (SELECT *, CAST(trans_id AS VARCHAR) || CAST(item_id AS VARCHAR) AS line_id FROM txn_fact WHERE channel_id = 6)
+), keyed AS (
+    SELECT *, CASE WHEN program_id IS NULL OR publisher_id IS NULL THEN origin ELSE '' END AS apart
+    FROM measures WHERE (dt BETWEEN DATE '2018-01-17' AND DATE '2018-02-26' OR dt BETWEEN DATE '2017-11-18' AND DATE '2017-11-28' OR dt BETWEEN DATE '2017-02-16' AND DATE '2017-02-26')
+), totals AS (
     SELECT dt, program_id, publisher_id,
-           COUNT(DISTINCT CASE WHEN mob THEN '0' ELSE CAST(trans_id AS VARCHAR) || CAST(item_id AS VARCHAR) END) AS trans_desktop,
-           COUNT(DISTINCT CASE WHEN mob THEN CAST(trans_id AS VARCHAR) || CAST(item_id AS VARCHAR) ELSE '0' END) AS trans_mobile,
-           SUM(CASE WHEN mob THEN 0 ELSE igmb END) AS igmb_desktop, SUM(CASE WHEN mob THEN igmb ELSE 0 END) AS igmb_mobile
-    FROM r GROUP BY dt, program_id, publisher_id
-),
-ab AS MATERIALIZED (
-    SELECT DISTINCT COALESCE(c.dt, s.dt) AS dt, COALESCE(c.program_id, s.program_id) AS program_id,
-           COALESCE(c.publisher_id, s.publisher_id) AS publisher_id,
-           COALESCE(s.spend, 0) AS spend, COALESCE(c.clicks, 0) AS clicks
-    FROM c FULL JOIN s ON c.dt = s.dt AND c.program_id = s.program_id AND c.publisher_id = s.publisher_id
-),
-bc AS MATERIALIZED (
-    SELECT DISTINCT COALESCE(s.dt, d.dt) AS dt, COALESCE(s.program_id, d.program_id) AS program_id,
-           COALESCE(s.publisher_id, d.publisher_id) AS publisher_id,
-           COALESCE(d.trans_desktop, 0) AS trans_desktop, COALESCE(d.trans_mobile, 0) AS trans_mobile,
-           COALESCE(d.igmb_desktop, 0) AS igmb_desktop, COALESCE(d.igmb_mobile, 0) AS igmb_mobile,
-           COALESCE(s.spend, 0) AS spend
-    FROM s FULL JOIN d ON s.dt = d.dt AND s.program_id = d.program_id AND s.publisher_id = d.publisher_id
+           -- The other class adds one more distinct value to a class's count of lines.
+           COUNT(DISTINCT line) FILTER (NOT mobile) + COALESCE(MAX(1) FILTER (mobile), 0) AS trans_desktop,
+           COUNT(DISTINCT line) FILTER (mobile) + COALESCE(MAX(1) FILTER (origin = 'lines' AND NOT mobile), 0) AS trans_mobile,
+           CAST(COALESCE(SUM(igmb) FILTER (NOT mobile), 0) AS DECIMAL(28,2)) AS igmb_desktop,
+           CAST(COALESCE(SUM(igmb) FILTER (mobile), 0) AS DECIMAL(28,2)) AS igmb_mobile,
+           CAST(SUM(spend) AS DECIMAL(28,2)) AS spend, CAST(SUM(click) AS BIGINT) AS clicks
+    FROM keyed GROUP BY dt, program_id, publisher_id, apart
 )
-SELECT DISTINCT COALESCE(ab.dt, bc.dt) AS dt, COALESCE(ab.program_id, bc.program_id) AS program_id,
-       COALESCE(ab.publisher_id, bc.publisher_id) AS publisher_id,
-       CAST(COALESCE(bc.trans_desktop, 0) AS BIGINT) AS trans_desktop,
-       CAST(COALESCE(bc.trans_mobile, 0) AS BIGINT) AS trans_mobile,
-       CAST(COALESCE(bc.igmb_desktop, 0) AS DECIMAL(28,2)) AS igmb_desktop,
-       CAST(COALESCE(bc.igmb_mobile, 0) AS DECIMAL(28,2)) AS igmb_mobile,
-       CAST(COALESCE(ab.spend, bc.spend) AS DECIMAL(28,2)) AS spend,
-       CAST(COALESCE(ab.clicks, 0) AS BIGINT) AS clicks,
-       CAST(COALESCE(bc.igmb_desktop, 0) AS DECIMAL(28,2)) AS irev_desktop,
-       CAST(COALESCE(bc.igmb_mobile, 0) AS DECIMAL(28,2)) AS irev_mobile
-FROM ab FULL JOIN bc ON ab.dt = bc.dt AND ab.program_id = bc.program_id AND ab.publisher_id = bc.publisher_id
+SELECT DISTINCT *, igmb_desktop AS irev_desktop, igmb_mobile AS irev_mobile FROM totals
