@@ -8,9 +8,12 @@ import numpy as np
 SAMPLE = 8
 
 
-def suffix_order(ranks: np.ndarray) -> np.ndarray:
-    """The suffix array of a sequence of numbers, by prefix doubling."""
-    n, step = len(ranks), 1
+def suffix_order(ranks: np.ndarray, step: int = 1, depth: int | None = None) -> np.ndarray:
+    """The suffix array of a sequence of numbers, by prefix doubling.
+
+    ``ranks`` may stand for the first ``step`` symbols of each suffix. Symbols beyond ``depth`` are ignored.
+    """
+    n = len(ranks)
     ranks = np.unique(ranks, return_inverse=True)[1].astype(np.int64)
     while True:
         second = np.zeros(n, np.int64)
@@ -20,9 +23,9 @@ def suffix_order(ranks: np.ndarray) -> np.ndarray:
         fresh = np.concatenate(([0], np.cumsum(key[order][1:] != key[order][:-1])))
         ranks = np.empty(n, np.int64)
         ranks[order] = fresh
-        if not n or fresh[-1] == n - 1:
-            return order
         step *= 2
+        if not n or fresh[-1] == n - 1 or (depth and step >= depth):
+            return order
 
 
 class FMIndex:

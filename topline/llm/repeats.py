@@ -105,11 +105,12 @@ def _cut_out(buckets: int):
             hashes = _hashes(piece, bounds)
             mine = _first_of_equals(hashes, doc) == doc
             gram, edges = _stretches(piece, bounds[:-1] + place, np.full(len(place), GRAM))
-            bucket = np.where(mine, _hashes(gram, edges), hashes + text.astype(np.uint64)) % np.uint64(buckets)
+            gram = _hashes(gram, edges)
+            bucket = np.where(mine, gram, hashes + text.astype(np.uint64)) % np.uint64(buckets)
             strings = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(piece)])
             strings = pa.compute.if_else(pa.array(mine), strings, pa.scalar(None, pa.binary()))
-            yield pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int64)), pa.array(doc), pa.array(start), pa.array(size), strings],
-                                             ["bucket", "doc", "start", "size", "piece"])
+            yield pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int64)), pa.array(doc), pa.array(start), pa.array(size), pa.array(gram.view(np.int64)), strings],
+                                             ["bucket", "doc", "start", "size", "gram", "piece"])
     return run
 
 
@@ -122,7 +123,11 @@ def maximal_repeats(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterat
     """
     text = np.insert(data.astype(np.int64) + len(bounds), bounds[1:], np.arange(len(bounds) - 1))
     ends = bounds[1:] + np.arange(len(bounds) - 1)
-    order = suffix_order(text)
+    packed = np.zeros(len(text), np.int64)
+    symbols = np.concatenate((np.where(text < len(bounds) - 1, 0, text - len(bounds) + 1), np.zeros(6, np.int64)))
+    for k in range(7):
+        packed = packed << 9 | symbols[k:k + len(text)]
+    order = suffix_order(packed, 7, int(np.diff(bounds).max(initial=0)) + 1)
     room = ends[np.searchsorted(ends, order)] - order
     order, room = order[room >= length], room[room >= length]
     if len(order) < 2:
@@ -149,7 +154,7 @@ def maximal_repeats(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterat
 def _mark(table: pa.Table) -> pa.Table:
     """The parts of a bucket's stretches that a smaller document has: (doc, start, end)."""
     table = table.combine_chunks()
-    doc, start, size = (table.column(c).to_numpy() for c in ("doc", "start", "size"))
+    doc, start, size, gram = (table.column(c).to_numpy() for c in ("doc", "start", "size", "gram"))
     known = table.column("piece").is_null().to_numpy()
     marks = [np.stack([doc[known], start[known], start[known] + size[known]])]
     doc, start, size = doc[~known], start[~known], size[~known]
@@ -159,10 +164,16 @@ def _mark(table: pa.Table) -> pa.Table:
         least = _first_of_equals(hashes, doc)
         later = doc > least
         marks.append(np.stack([doc[later], start[later], start[later] + size[later]]))
-        _, one, same = np.unique(np.where(later, hashes[0], hashes), return_index=True, return_inverse=True)
+        _, one, same = np.unique(hashes, return_index=True, return_inverse=True)
+        # An anchor with a single kind of stretch around it is settled; only the others are sorted.
+        _, anchor, kinds = np.unique(gram[~known][one], return_inverse=True, return_counts=True)
+        open_ = np.flatnonzero(kinds[anchor] > 1)
+        number = np.full(len(one), -1)
+        number[open_] = np.arange(len(open_))
+        same, one = np.where(later, -1, number[same]), one[open_]
         piece, at = _stretches(data, bounds[one], size[one])
-        owner, rows = least[one], np.argsort(np.where(later, -1, same), kind="stable")
-        sorted_same = np.where(later, -1, same)[rows]
+        owner, rows = least[one], np.argsort(same, kind="stable")
+        sorted_same = same[rows]
         for length, places in maximal_repeats(piece, at, LENGTH):
             kind = np.searchsorted(at, places, side="right") - 1
             hit = owner[kind] > owner[kind].min()
@@ -209,7 +220,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = found.select("doc", "at", (F.col("shared") | (F.min("doc").over(same) < F.max("doc").over(same))).alias("shared")).where("shared")
     found = stored(found.groupBy("doc").agg(F.collect_list("at").alias("at")), "stretches")
     buckets = 1 + (found.agg(F.sum(F.size("at"))).first()[0] or 0) // BUCKET
-    pieces = texts.join(found, "doc").select("doc", "text", "at").mapInArrow(_cut_out(buckets), "bucket long, doc long, start long, size long, piece binary")
+    pieces = texts.join(found, "doc").select("doc", "text", "at").mapInArrow(_cut_out(buckets), "bucket long, doc long, start long, size long, gram long, piece binary")
     marks = pieces.groupBy("bucket").applyInArrow(_mark, "doc long, start long, end long")
     marks = marks.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("marks"))
     return texts.join(marks, "doc", "left").select("doc", "text", "marks").mapInArrow(
