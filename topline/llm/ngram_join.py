@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -25,6 +26,14 @@ def size_classes(largest: int, percent: int) -> list[int]:
     return bounds
 
 
+def part_count(differ: int, smallest: int) -> int:
+    """So many parts that a set of the ``smallest`` size leaves over ``differ`` of them non-empty, but for rare cases."""
+    parts = differ + 1
+    while differ and parts < 4 * differ + 4 and parts * (1 - math.exp(-smallest / parts)) < differ + 1 + 0.6 * math.sqrt(parts):
+        parts += 1 + parts // 50
+    return parts
+
+
 def partition_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two sets share one if their Jaccard similarity is ``percent`` % or more.
 
@@ -38,7 +47,7 @@ def partition_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     bounds.append(bounds[-1] * 100 // percent + 1)
     for label in (own, own + 1):
         differ = 2 * (100 - percent) * (bounds[label + 1] - 1) // (100 + percent)
-        parts = differ + 1 + (2 + differ // 20 if differ else 0)
+        parts = part_count(differ, bounds[max(label - 1, 0)])
         part = (grams >> np.uint64(32)) % np.uint64(parts)
         order = np.argsort(part, kind="stable")
         part = part[order]
