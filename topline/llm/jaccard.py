@@ -13,6 +13,7 @@ The work runs in four steps, none of which lists the pairs of a group:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -36,6 +37,28 @@ Shingler = Callable[[np.ndarray, np.ndarray], Sets]
 Profile = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray, Sets]]
 
 
+def band_count(percent: int, rows: int, missed: float) -> int:
+    """So many bands of ``rows`` values that a pair of ``percent`` % similarity shares none with probability ``missed``."""
+    return math.ceil(math.log(missed) / math.log1p(-(percent / 100) ** rows))
+
+
+def minhash_keys(values: np.ndarray, at: np.ndarray, bands: int, rows: int) -> list[np.ndarray]:
+    """A key for each band of the MinHash signature of each set ``values[at[k]:at[k + 1]]``; an empty set has none."""
+    full = np.flatnonzero(np.diff(at))
+    found = np.zeros((len(full), bands), np.uint64)
+    low = values.astype(np.uint32)
+    for k in range(bands * rows if len(full) else 0):
+        factor, shift = (int(x) for x in mix(np.array([2 * k + 1, 2 * k + 2])))
+        seen = low * np.uint32(factor & 0xFFFFFFFF | 1)
+        seen ^= np.uint32(shift & 0xFFFFFFFF)
+        least = np.minimum.reduceat(seen, at[full])
+        found[:, k // rows] = mix(found[:, k // rows] * np.uint64(31) + least + np.uint64(k))
+    keys: list[np.ndarray] = [np.zeros(0, np.uint64)] * (len(at) - 1)
+    for row, k in zip(found, full.tolist(), strict=True):
+        keys[k] = row
+    return keys
+
+
 def _thin(keys: list[np.ndarray]) -> list[np.ndarray]:
     """Keep each key at its first text of the batch; the others get a key of their own in common with it."""
     row = np.repeat(np.arange(len(keys)), [len(k) for k in keys])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 import numpy as np
@@ -10,7 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topline.llm.arrays import SPACED, Words, mix, shingle_sets
-from topline.llm.jaccard import similar_groups
+from topline.llm.jaccard import band_count, minhash_keys, similar_groups
+
+#: MinHash values in a blocking key, and the chance that a pair right at the threshold shares no key.
+ROWS, MISSED = 8, 1e-6
 
 
 def word_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
@@ -18,53 +20,13 @@ def word_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.
     return shingle_sets(words.hashes(), words.first, width)
 
 
-def size_classes(largest: int, percent: int) -> list[int]:
-    """Lower bounds of size classes, so wide that linked sets are in one class or in neighbouring ones."""
-    bounds = [1]
-    while bounds[-1] <= largest:
-        bounds.append(bounds[-1] * 100 // percent + 1)
-    return bounds
-
-
-def part_count(differ: int, smallest: int) -> int:
-    """So many parts that a set of the ``smallest`` size leaves over ``differ`` of them non-empty, but for rare cases."""
-    parts = differ + 1
-    while differ and parts < 4 * differ + 4 and parts * (1 - math.exp(-smallest / parts)) < differ + 1 + 0.6 * math.sqrt(parts):
-        parts += 1 + parts // 50
-    return parts
-
-
-def partition_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two sets share one if their Jaccard similarity is ``percent`` % or more.
-
-    The size class bounds in how many grams linked sets can differ. Grams are dealt into more parts than
-    that, so at least one part is the same in both, and a hash of the whole part is a key. A set with too
-    few non-empty parts for this argument adds its smallest grams (a prefix filter) as keys.
-    """
-    size, keys = len(grams), []
-    bounds = size_classes(size, percent)
-    own = len(bounds) - 2
-    bounds.append(bounds[-1] * 100 // percent + 1)
-    for label in (own, own + 1):
-        differ = 2 * (100 - percent) * (bounds[label + 1] - 1) // (100 + percent)
-        parts = part_count(differ, bounds[max(label - 1, 0)])
-        part = (grams >> np.uint64(32)) % np.uint64(parts)
-        order = np.argsort(part, kind="stable")
-        part = part[order]
-        first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-        total = np.add.reduceat(mix(grams[order]), first)
-        keys.append(mix(total + mix(part[first] * np.uint64(4096) + np.uint64(label))))
-        if len(first) <= differ:
-            keys.append(mix(grams[:size - -(-size * percent // 100) + 1] + np.uint64(label + 1)))
-    return np.concatenate(keys)
-
-
 def profile(data: np.ndarray, offsets: np.ndarray, width: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
     """Sizes, fingerprints and keys of texts, for ``similar_groups``."""
     sets = word_shingles(data, offsets, width)
     one, two = (np.array([mix(s ^ side).sum(dtype=np.uint64) for s in sets], np.uint64) for side in (np.uint64(0), ~np.uint64(0)))
-    keys = [partition_keys(s, percent) if len(s) else s for s in sets]
-    return np.array([len(s) for s in sets]), one, two, keys
+    size = np.array([len(s) for s in sets])
+    keys = minhash_keys(np.concatenate(sets), np.concatenate(([0], np.cumsum(size))), band_count(percent, ROWS, MISSED), ROWS)
+    return size, one, two, keys
 
 
 def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -75,6 +37,9 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text has an empty set and no partners. Documents link when their sets have a Jaccard similarity of
     ``percent`` % or more, and ``component_id`` is the smallest id that links reach. Rows without an id are
     left out, and repeated ids count once, with the first text in sort order.
+
+    Overlaps are counted exactly, in blocks of documents that share a key. A pair right at the threshold shares
+    none with a probability of one in a million, and more similar pairs with a far smaller one.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     groups = similar_groups(texts, partial(profile, width=width, percent=percent), partial(word_shingles, width=width), percent)
