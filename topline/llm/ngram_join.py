@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from topline.llm.arrays import SPACED, Words, mix, shingle_sets
 from topline.llm.jaccard import band_count, minhash_keys, similar_groups
+from topline.llm.storage import rows_per_batch
 
 #: MinHash values in a blocking key, and the chance that a pair right at the threshold shares no key.
 ROWS, MISSED = 8, 1e-6
+#: Documents that a task handles at once.
+BATCH_ROWS = 2000
 
 
 def word_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
@@ -42,5 +45,6 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     none with a probability of one in a million, and more similar pairs with a far smaller one.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    groups = similar_groups(texts, partial(profile, width=width, percent=percent), partial(word_shingles, width=width), percent)
+    with rows_per_batch(docs.sparkSession, BATCH_ROWS):
+        groups = similar_groups(texts, partial(profile, width=width, percent=percent), partial(word_shingles, width=width), percent)
     return groups.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))

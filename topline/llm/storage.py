@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topline.session import scratch_dir
@@ -11,6 +14,18 @@ from topline.session import scratch_dir
 LISTED = 500_000
 
 
+@contextmanager
+def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within the block, jobs hand at most ``rows`` rows at once to Python: whole documents need smaller batches."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(name)
+    spark.conf.set(name, str(min(rows, int(previous)) if int(previous) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as Parquet below ``spark.checkpoint.dir`` and read back.
 
