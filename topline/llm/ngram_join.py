@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 
 from topline.llm.arrays import SPACED, Words, mix, shingle_sets
 from topline.llm.jaccard import band_count, minhash_keys, similar_groups
-from topline.llm.storage import rows_per_batch
+from topline.llm.storage import BATCH_ROWS, rows_per_batch
 
 #: MinHash values in a blocking key, and the chance that a pair right at the threshold shares no key.
 ROWS, MISSED = 8, 1e-6
-#: Documents that a task handles at once.
-BATCH_ROWS = 2000
 
 
 def word_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:

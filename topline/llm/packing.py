@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topline.llm.storage import stored
+from topline.llm.storage import BATCH_ROWS, rows_per_batch, stored
 from topline.llm.tokens import read_ranks, token_table
 
 #: Documents in a bucket of a source's queue, and buckets of rounds: what one task puts in order at once.
@@ -77,7 +77,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
     itself; a null id is kept, and a null source counts as the source ''. ``shares`` must be above 0.
     """
     rows = docs.select(F.col(id_col).alias("doc"), F.col(source_col).cast("string").alias("source"), F.col(text_col).alias("text"))
-    tokens = stored(token_table(rows.withColumn("source", F.coalesce("source", F.lit(""))), read_ranks(ranks_path), end_id, ["doc", "source"]), "tokens")
+    with rows_per_batch(docs.sparkSession, BATCH_ROWS):
+        tokens = stored(token_table(rows.withColumn("source", F.coalesce("source", F.lit(""))), read_ranks(ranks_path), end_id, ["doc", "source"]), "tokens")
     queues = _queues(tokens)
     if shares is None:
         total = Window.partitionBy(F.lit(0))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topline.llm.arrays import SPACED, Words, slices, utf8
-from topline.llm.storage import stored
+from topline.llm.storage import BATCH_ROWS, rows_per_batch, stored
 
 #: Number of random Fourier features, width of the kernel (in standard deviations), and ridge penalty.
 WAVES, KERNEL_WIDTH, RIDGE = 160, 3.0, 1.0
@@ -144,7 +144,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    statistics = stored(texts.mapInArrow(_statistics, f"id {kind}, x array<float>"), "statistics")
+    with rows_per_batch(docs.sparkSession, BATCH_ROWS):
+        statistics = stored(texts.mapInArrow(_statistics, f"id {kind}, x array<float>"), "statistics")
     known = labels.where(learn & F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("y"))
     rows = statistics.join(known, "id").withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(4)).cast("int"))
     model = fit_quality(rows.checkpoint(), text_statistics(np.zeros(0, np.uint8), np.zeros(2, np.int64)).shape[1])

@@ -12,6 +12,8 @@ from topline.session import scratch_dir
 
 #: Keys that a broadcast may hold: 16 MB or so.
 LISTED = 500_000
+#: Whole documents that Python gets at once.
+BATCH_ROWS = 2000
 
 
 @contextmanager
