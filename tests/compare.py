@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = ["txn_fact", "publisher_earnings", "click_fact", "publisher_accounts", "publisher_models",
           "seller_accounts", "seller_segment_hist", "publisher_perf", "b2c_perf", "retail_calendar",
-          "market_programs", "report_control"]
+          "market_programs", "report_control", "publisher_model_log", "refresh_runs"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

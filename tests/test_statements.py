@@ -24,7 +24,9 @@ def test_query_matches_statement(spark, sf001, duck_sf001, name):
 
 @pytest.mark.parametrize("name", ["publisher_daily", "publisher_daily_compat", "b2c_daily", "b2c_daily_compat",
                                   "merge_clicks_spend", "publisher_ranking", "market_report", "restatement_delta",
-                                  "dimension_duplicates", "duplicate_transaction_lines", "overlapping_segments"])
+                                  "dimension_duplicates", "duplicate_transaction_lines", "overlapping_segments",
+                                  "restatement_gaps", "first_report_accuracy", "b2c_reason_mix",
+                                  "publisher_label_changes"])
 def test_query_matches_statement_on_dirty_copy(spark, odd_dir, name):
     if not os.path.isdir(odd_dir):
         pytest.skip("no dirty copy of the tables")

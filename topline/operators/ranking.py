@@ -82,13 +82,21 @@ def labelled_totals(rows: DataFrame, accounts: DataFrame, models: DataFrame, gro
     are kept exactly as stored. Publisher ``unattributed`` and null publishers are dropped.
     """
     group = list(group_cols)
-    pre = (rows.where(F.col("publisher_id") != F.lit(unattributed))
-           .groupBy(*group, "program_id", "publisher_id")
-           .agg(F.max("dt").alias("end_dt"),
-                (F.sum(F.coalesce(F.col("igmb_desktop"), F.lit(0)))
-                 + F.sum(F.coalesce(F.col("igmb_mobile"), F.lit(0)))).alias("igmb")))
-    labelled = (pre.join(accounts.select("publisher_id", "company_name"), "publisher_id", "left")
-                .join(models.select("publisher_id", "bm", "sub_bm"), "publisher_id", "left"))
+    pre = publisher_totals(rows, group, unattributed)
+    return _per_label(pre.join(models.select("publisher_id", "bm", "sub_bm"), "publisher_id", "left"), accounts, group, unknown)
+
+
+def publisher_totals(rows: DataFrame, group: Sequence[str], unattributed: int = UNATTRIBUTED_PUBLISHER) -> DataFrame:
+    """iGMB total and last active date per programme and publisher, before any label."""
+    return (rows.where(F.col("publisher_id") != F.lit(unattributed))
+            .groupBy(*group, "program_id", "publisher_id")
+            .agg(F.max("dt").alias("end_dt"),
+                 (F.sum(F.coalesce(F.col("igmb_desktop"), F.lit(0)))
+                  + F.sum(F.coalesce(F.col("igmb_mobile"), F.lit(0)))).alias("igmb")))
+
+
+def _per_label(totals: DataFrame, accounts: DataFrame, group: Sequence[str], unknown: str) -> DataFrame:
+    labelled = totals.join(accounts.select("publisher_id", "company_name"), "publisher_id", "left")
     return labelled.groupBy(
         *group, "program_id", "publisher_id", "company_name",
         F.coalesce(F.col("bm"), F.lit(unknown)).alias("bm"),
@@ -174,3 +182,28 @@ def rank_movement(perf: DataFrame, accounts: DataFrame, models: DataFrame, calen
     joined = cur.join(prior, cond, "left")
     return joined.select(*keys, "igmb", "rk", "prior_igmb", "prior_rk",
                          (F.col("prior_rk") - F.col("rk")).cast("int").alias("rk_change"))
+
+
+def label_changes(perf: DataFrame, accounts: DataFrame, model_log: DataFrame, calendar: DataFrame,
+                  unknown: str = UNKNOWN_LABEL) -> DataFrame:
+    """Ranking rows whose business-model label differs from the quarter before, with the earlier row's values.
+
+    Each quarter is ranked with the labels that held on its last day. The log is joined to the totals of a
+    quarter, and the latest entry up to that day wins. An earlier row is found by looking one row back within
+    (programme, publisher, company), which needs no self-join.
+    """
+    rows = with_calendar(perf, calendar, ["qtr_id", "qtr_end_dt"]).where(F.col("qtr_id").isNotNull())
+    totals = publisher_totals(rows, ["qtr_id", "qtr_end_dt"])
+    entries = model_log.select(F.col("publisher_id").alias("_publisher_id"), "updated_dt", "bm", "sub_bm")
+    held = (F.col("publisher_id") == F.col("_publisher_id")) & (F.col("updated_dt") <= F.col("qtr_end_dt"))
+    labels = (totals.join(entries, held, "left").groupBy(*totals.columns)
+              .agg(F.max(F.struct("updated_dt", "bm", "sub_bm")).alias("label"))
+              .select(*totals.columns, "label.bm", "label.sub_bm"))
+    ranked = rank_by_ranges(_per_label(labels, accounts, ["qtr_id"], unknown), ["qtr_id", "program_id"])
+    one_back = Window.partitionBy("program_id", "publisher_id", "company_name").orderBy("qtr_id")
+    earlier = F.lag(F.struct("qtr_id", "bm", "sub_bm", "igmb", "rk")).over(one_back)
+    changed = (F.col("bm") != F.col("prior.bm")) | (F.col("sub_bm") != F.col("prior.sub_bm"))
+    return (ranked.withColumn("prior", earlier).where((F.col("prior.qtr_id") == F.col("qtr_id") - 1) & changed)
+            .select("qtr_id", "program_id", "publisher_id", "company_name", F.col("prior.bm").alias("prior_bm"),
+                    F.col("prior.sub_bm").alias("prior_sub_bm"), "bm", "sub_bm", F.col("prior.igmb").alias("prior_igmb"),
+                    "igmb", F.col("prior.rk").alias("prior_rk"), "rk"))

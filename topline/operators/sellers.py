@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topline.config import BUSINESS_DESIGNATION, DAILY_KEY, RESTATEMENT_WINDOWS, SEGMENT_SITES
@@ -134,3 +134,20 @@ def flag_b2c(rows: DataFrame, sellers: DataFrame, segments: DataFrame) -> DataFr
     classes = classify_seller_days(seller_days(rows), sellers, segments).select("seller_id", "dt", "is_b2c")
     flagged = rows.join(classes, ["seller_id", "dt"], "left")
     return flagged.select(*rows.columns, F.coalesce(F.col("is_b2c"), F.lit(False)).alias("is_b2c"))
+
+
+def b2c_reason_mix(txn: DataFrame, sellers: DataFrame, segments: DataFrame, markets: DataFrame) -> DataFrame:
+    """B2C iGMB per market and month, split by the branch that made the seller B2C, with each branch's share.
+
+    Lines are summed per seller, day and programme before they meet the classes, and per programme and month
+    before they meet the markets.
+    """
+    sums = (affiliate_rows(txn, windows=None).where(F.col("seller_id").isNotNull())
+            .groupBy("seller_id", "dt", "program_id").agg(F.sum("igmb").alias("igmb")))
+    classes = classify_seller_days(seller_days(sums), sellers, segments).where("is_b2c").select("seller_id", "dt", "reason")
+    month = (F.year("dt") * 100 + F.month("dt")).cast("int").alias("month_id")
+    monthly = sums.join(classes, ["seller_id", "dt"]).groupBy("program_id", month, "reason").agg(F.sum("igmb").alias("igmb"))
+    mix = (monthly.join(F.broadcast(markets.select("market", "program_id").distinct()), "program_id")
+           .groupBy("market", "month_id", "reason").agg(F.coalesce(F.sum("igmb"), F.lit(0)).cast(MONEY_SUM).alias("igmb")))
+    total = F.sum("igmb").over(Window.partitionBy("market", "month_id"))
+    return mix.withColumn("igmb_share", F.when(total != 0, F.col("igmb").cast("double") / total.cast("double")))

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from topline.config import RESTATEMENT_WINDOWS
-from topline.operators import freshness, merge, periods, quality, ranking, reports, rollups, sellers
+from topline.operators import freshness, merge, periods, quality, ranking, reports, rollups, run_log, sellers
 from topline.sources.tables import Tables
 
 RUN_DATE = _dt.date(2018, 2, 26)
@@ -303,3 +303,29 @@ def distinct_sellers_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct sellers per quarter and publisher."""
     t = Tables(spark, root)
     return reports.distinct_sellers_approx(t.txn_fact, t.retail_calendar)
+
+
+# -- late data and labels over time ----------------------------------------------------------
+
+def restatement_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Business dates with late rows that no weekly run has restated."""
+    t = Tables(spark, root)
+    return run_log.restatement_gaps(t.txn_fact, t.publisher_earnings, t.refresh_runs, RUN_DATE, WINDOWS)
+
+
+def first_report_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each week's iGMB had arrived when the week was first reported."""
+    t = Tables(spark, root)
+    return run_log.first_report_accuracy(t.txn_fact, t.refresh_runs, t.retail_calendar)
+
+
+def b2c_reason_mix(spark: SparkSession, root: str) -> DataFrame:
+    """B2C iGMB per market and month by the rule's branch."""
+    t = Tables(spark, root)
+    return sellers.b2c_reason_mix(t.txn_fact, t.seller_accounts, t.seller_segment_hist, t.market_programs)
+
+
+def publisher_label_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Ranked publishers whose business-model label changed from one quarter to the next."""
+    t = Tables(spark, root)
+    return ranking.label_changes(t.publisher_perf, t.publisher_accounts, t.publisher_model_log, t.retail_calendar)

@@ -72,6 +72,12 @@ MARKET_PROGRAMS = _schema(
 REPORT_CONTROL = _schema(
     "report string;watermark_dt date;updated_ts timestamp"
 )
+PUBLISHER_MODEL_LOG = _schema(
+    "publisher_id bigint;bm string;sub_bm string;updated_dt date"
+)
+REFRESH_RUNS = _schema(
+    "run_dt date;started_ts timestamp;finished_ts timestamp;outcome string"
+)
 
 PUBLISHER_RANKING = _schema(
     "program_id int;publisher_id bigint;company_name string;bm string;sub_bm string;end_dt date;igmb decimal(38,2);rk int"
@@ -96,6 +102,8 @@ TABLES: dict[str, T.StructType] = {
     "retail_calendar": RETAIL_CALENDAR,
     "market_programs": MARKET_PROGRAMS,
     "report_control": REPORT_CONTROL,
+    "publisher_model_log": PUBLISHER_MODEL_LOG,
+    "refresh_runs": REFRESH_RUNS,
 }
 
 # Layouts of the stored daily tables, in their column order.

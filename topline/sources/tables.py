@@ -91,3 +91,11 @@ class Tables:
     @cached_property
     def report_control(self) -> DataFrame:
         return self.table("report_control")
+
+    @cached_property
+    def publisher_model_log(self) -> DataFrame:
+        return self.table("publisher_model_log")
+
+    @cached_property
+    def refresh_runs(self) -> DataFrame:
+        return self.table("refresh_runs")
