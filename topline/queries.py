@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topline.config import RESTATEMENT_WINDOWS
 from topline.operators import freshness, merge, periods, quality, ranking, reports, rollups, run_log, sellers
+from topline.plans.weekly_report import publish_weekly_top
+from topline.session import scratch_dir
 from topline.sources.tables import Tables
 
 RUN_DATE = _dt.date(2018, 2, 26)
@@ -329,3 +331,9 @@ def publisher_label_changes(spark: SparkSession, root: str) -> DataFrame:
     """Ranked publishers whose business-model label changed from one quarter to the next."""
     t = Tables(spark, root)
     return ranking.label_changes(t.publisher_perf, t.publisher_accounts, t.publisher_model_log, t.retail_calendar)
+
+
+def weekly_top_report(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the weekly report to a folder of its own and return its rows."""
+    t = Tables(spark, root)
+    return publish_weekly_top(t, t.publisher_perf, scratch_dir(spark, "weekly_top_report"), RUN_DATE)

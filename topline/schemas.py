@@ -85,6 +85,9 @@ PUBLISHER_RANKING = _schema(
 MARKET_REPORT = _schema(
     "market string;publisher_id bigint;company_name string;bm string;sub_bm string;end_dt date;igmb decimal(38,2);rk int"
 )
+WEEKLY_TOP = _schema(
+    "market string;rk int;publisher_id bigint;company_name string;bm string;sub_bm string;period string;igmb decimal(28,2);trans bigint;spend decimal(28,2);clicks bigint;b2c_igmb decimal(28,2)"
+)
 RUN_STATUS = _schema(
     "job string;as_of date;step string;outcome string;detail string;recorded_ts timestamp"
 )
