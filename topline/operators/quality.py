@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from topline.config import DAILY_KEY, RESTATEMENT_WINDOWS
 from topline.functions.dates import Windows, in_windows, utc_date
 from topline.operators.periods import with_calendar
-from topline.operators.rollups import affiliate_rows
+from topline.operators.rollups import affiliate_rows, click_contributions, spend_contributions
 from topline.operators.sellers import qualifying_segments
 from topline.schemas import MONEY_SUM
 
@@ -145,14 +145,23 @@ def restatement_delta(stored: DataFrame, fresh: DataFrame, as_of: _dt.date,
     )
 
 
-def monthly_reconciliation(stored: DataFrame, fresh: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Stored against recomputed daily totals per programme and calendar month."""
-    def side(df: DataFrame, name: str) -> DataFrame:
-        return df.select("dt", "program_id",
-                         (F.coalesce(F.col("igmb_desktop"), F.lit(0)) + F.coalesce(F.col("igmb_mobile"), F.lit(0)))
-                         .alias(f"{name}_igmb"),
-                         F.col("spend").alias(f"{name}_spend"), F.col("clicks").alias(f"{name}_clicks"))
-    both = side(stored, "stored").unionByName(side(fresh, "fresh"), allowMissingColumns=True)
+def monthly_reconciliation(stored: DataFrame, txn: DataFrame, earnings: DataFrame, clicks: DataFrame,
+                           calendar: DataFrame) -> DataFrame:
+    """Stored daily totals against those of the raw facts, per programme and calendar month.
+
+    Only sums are compared, so each fact is summed per day and programme as it is read; no line is shuffled.
+    """
+    sums = [
+        stored.select("dt", "program_id", (F.coalesce(F.col("igmb_desktop"), F.lit(0)) + F.coalesce(F.col("igmb_mobile"), F.lit(0)))
+                      .alias("stored_igmb"), F.col("spend").alias("stored_spend"), F.col("clicks").alias("stored_clicks")),
+        affiliate_rows(txn, windows=None).select("dt", "program_id", F.col("igmb").alias("fresh_igmb")),
+        spend_contributions(earnings, None, None).select("dt", "program_id", F.col("spend").alias("fresh_spend")),
+        click_contributions(clicks, None, None).select("dt", "program_id", F.col("clicks").alias("fresh_clicks")),
+    ]
+    both = None
+    for rows in sums:
+        daily = rows.groupBy("dt", "program_id").agg(*[F.sum(c).alias(c) for c in rows.columns[2:]])
+        both = daily if both is None else both.unionByName(daily, allowMissingColumns=True)
     monthly = with_calendar(both, calendar, ["month_id"]).groupBy("program_id", "month_id").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in
           ("stored_igmb", "fresh_igmb", "stored_spend", "fresh_spend", "stored_clicks", "fresh_clicks")])

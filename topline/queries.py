@@ -116,8 +116,7 @@ def restatement_delta(spark: SparkSession, root: str) -> DataFrame:
 def monthly_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Stored daily table against a full recomputation, per programme and month."""
     t = Tables(spark, root)
-    fresh = merge.publisher_daily(t.txn_fact, t.publisher_earnings, t.click_fact, None, None)
-    return quality.monthly_reconciliation(t.publisher_perf, fresh, t.retail_calendar)
+    return quality.monthly_reconciliation(t.publisher_perf, t.txn_fact, t.publisher_earnings, t.click_fact, t.retail_calendar)
 
 
 def period_comparison(spark: SparkSession, root: str) -> DataFrame:
