@@ -11,8 +11,8 @@ SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: A document needs this many words, and at most this share of them may lie in repeated three-word runs.
 MIN_WORDS, MAX_REPEATED = 50, 50
-#: A line is boilerplate if this share of a host's documents has it, and at least so many of them.
-LINE_SHARE, LINE_DOCUMENTS = 0.02, 10
+#: A line is boilerplate if so many documents of a host have it.
+LINE_DOCUMENTS = 10
 #: A document is depleted if less than this share of its words is left.
 LEFT_SHARE = 0.3
 
@@ -52,9 +52,9 @@ def line_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Words are runs of anything but white space. ``base_failed`` holds for documents of under 50 words and for
     those with over half of their words in repeated three-word runs. The verdict on the others rests on lines:
-    they are compared without case, digits and extra white space, and one that at least 10 documents and 2 % of
-    a host's documents share is boilerplate. Equal texts count as one document there, so copies don't turn a
-    text into boilerplate. ``n_boilerplate`` counts the words in such lines; ``kept`` is false if under 30 % of the
+    they are compared without case, digits and extra white space, and one that at least 10 documents of a host
+    share is boilerplate, however large the host is. Equal texts count as one document there, so copies don't turn
+    a text into boilerplate. ``n_boilerplate`` counts the words in such lines; ``kept`` is false if under 30 % of the
     words would be left without them.
 
     A null text has no words and fails; a null host is a host of its own. Null and repeated ids are judged row
@@ -78,11 +78,9 @@ def line_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = stored(rows, "line-rules")
 
     texts = rows.groupBy("host", "copy").agg(F.min("row").alias("row"))
-    hosts = texts.groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
     first = rows.join(texts.select("row"), "row", "left_semi")
     shared = first.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
-    shared = shared.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LINE_DOCUMENTS)
-    shared = shared.join(hosts, "host").where(F.col("n") >= LINE_SHARE * F.col("documents")).select("host", "line")
+    shared = shared.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LINE_DOCUMENTS).select("host", "line")
     lost = rows.select("row", "host", F.explode("lines").alias("at")).select("row", "host", "at.line", "at.words")
     lost = lost.join(shared, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_boilerplate"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
