@@ -168,9 +168,9 @@ def test_boilerplate_on_a_large_host(spark):
     """Twelve invented documents of 700 share a long line; nine share another."""
     own = lambda k, n: " ".join(f"{chr(97 + k % 26)}{chr(97 + k // 26)}{chr(97 + j % 26)}{j // 26 * 'x'}" for j in range(n))
     often, seldom = (" ".join(f"{word}{chr(97 + j % 26)}{j // 26 * 'x'}" for j in range(60)) for word in ("menu", "rare"))
-    rows = [(k, f"{often}\n{own(k, 10)}" if k < 12 else f"{seldom}\n{own(k, 10)}" if k < 21 else own(k, 60), "host") for k in range(700)]
-    got = {r.doc_id: (r.n_boilerplate, r.kept) for r in line_rules.line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
-    assert got == {k: (60, False) if k < 12 else (0, True) for k in range(700)}
+    rows = [(k, f"{often}\n\n{own(k, 10)}" if k < 12 else f"{seldom}\n{own(k, 10)}" if k < 21 else own(k, 60), "host") for k in range(700)]
+    got = {r.doc_id: (r.n_boilerplate, r.kept, r.text) for r in line_rules.line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {k: (60, False, f"\n{own(k, 10)}") if k < 12 else (0, True, text) for k, text, _ in rows}
 
 
 def test_suffix_tree_base_and_sum(docs, by_id):

@@ -27,6 +27,11 @@ def _words(text: Column) -> Column:
     return F.when(F.length(trimmed) > 0, F.split(trimmed, r"[\x20\x09-\x0D]+")).otherwise(F.array().cast("array<string>"))
 
 
+def _line(text: Column) -> Column:
+    """What a line is compared by: its hash without case, digits and extra white space."""
+    return F.xxhash64(F.regexp_replace(F.lower(F.btrim(text, F.lit(SPACE))), r"[\x20\x09-\x0D0-9]+", " "))
+
+
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a three-word run that the text has twice or more."""
     def covered(starts: Column) -> Column:
@@ -48,31 +53,30 @@ def _repeated_words(words: Column) -> Column:
 
 
 def line_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """(id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, n_boilerplate, kept) per row.
+    """(id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, n_boilerplate, kept, text) per row.
 
     Words are runs of anything but white space. ``base_failed`` holds for documents of under 50 words and for
     those with over half of their words in repeated three-word runs. The verdict on the others rests on lines:
     they are compared without case, digits and extra white space, and one that at least 10 documents of a host
     share is boilerplate, however large the host is. Equal texts count as one document there, so copies don't turn
     a text into boilerplate. ``n_boilerplate`` counts the words in such lines; ``kept`` is false if under 30 % of the
-    words would be left without them.
+    words would be left without them. The text comes back without its boilerplate lines, and otherwise as it was.
 
-    A null text has no words and fails; a null host is a host of its own. Null and repeated ids are judged row
+    A null text has no words, fails and stays null; a null host is a host of its own. Null and repeated ids are judged row
     by row. All work is on built-in functions. Counts per line are made before anything is joined.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     bare = F.translate(text, SPACE, "")
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
-                       text.alias("text"), F.xxhash64(text).alias("copy"), F.length(bare).alias("word_chars"),
+                       F.col(text_col).alias("whole"), text.alias("text"), F.xxhash64(text).alias("copy"), F.length(bare).alias("word_chars"),
                        (F.length(bare) - F.length(F.translate(bare, SYMBOLS, ""))).alias("n_symbols"))
     lines = F.filter(F.split("text", "\n"), lambda x: F.length(F.btrim(x, F.lit(SPACE))) > 0)
-    plain = lambda x: F.regexp_replace(F.lower(F.btrim(x, F.lit(SPACE))), r"[\x20\x09-\x0D0-9]+", " ")
     facts = _bind(lines, lambda found: F.struct(
         (F.size(found) - F.size(F.array_distinct(found))).alias("dup"),
-        F.transform(found, lambda x: F.struct(F.xxhash64(plain(x)).alias("line"), F.size(_words(x)).alias("words"))).alias("lines")))
+        F.transform(found, lambda x: F.struct(_line(x).alias("line"), F.size(_words(x)).alias("words"))).alias("lines")))
     counts = _bind(_words(F.col("text")), lambda w: F.struct(F.size(w).alias("n"), _repeated_words(w).alias("repeated")))
     rows = rows.withColumn("facts", facts).withColumn("counts", counts).select(
-        "row", "id", "host", "copy", F.col("counts.n").cast("long").alias("n_words"), F.col("word_chars").cast("long").alias("word_chars"),
+        "row", "id", "host", "copy", "whole", F.col("counts.n").cast("long").alias("n_words"), F.col("word_chars").cast("long").alias("word_chars"),
         F.col("n_symbols").cast("long").alias("n_symbols"), F.col("facts.dup").cast("long").alias("n_dup_lines"),
         F.col("counts.repeated").alias("n_repeat_words"), "facts.lines")
     rows = stored(rows, "line-rules")
@@ -82,9 +86,12 @@ def line_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     shared = first.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
     shared = shared.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LINE_DOCUMENTS).select("host", "line")
     lost = rows.select("row", "host", F.explode("lines").alias("at")).select("row", "host", "at.line", "at.words")
-    lost = lost.join(shared, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_boilerplate"))
+    lost = lost.join(shared, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_boilerplate"), F.collect_set("line").alias("shared"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     left = F.col("n_words") - F.col("n_boilerplate")
+    # A blank line has no words and is never boilerplate, though its hash may equal that of a line of digits.
+    own = F.filter(F.split("whole", "\n"), lambda x: (F.length(F.btrim(x, F.lit(SPACE))) == 0) | ~F.array_contains("shared", _line(x)))
+    cleaned = F.when(F.col("shared").isNull(), F.col("whole")).otherwise(F.array_join(own, "\n"))
     return (rows.drop("lines").join(lost, "row", "left").na.fill(0, ["n_boilerplate"])
             .select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-                    "n_boilerplate", (~failed & (left >= LEFT_SHARE * F.col("n_words"))).alias("kept")))
+                    "n_boilerplate", (~failed & (left >= LEFT_SHARE * F.col("n_words"))).alias("kept"), cleaned.alias(text_col)))

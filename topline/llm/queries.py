@@ -75,4 +75,4 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_line_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of each document, and whether it stays once boilerplate is gone."""
-    return line_rules.line_rules(_documents(spark, folder))
+    return line_rules.line_rules(_documents(spark, folder)).drop("text")
