@@ -83,7 +83,7 @@ def test_similar_lines(docs, by_id):
         k: "\n".join(line for n, line in enumerate(t.split("\n")) if (k, n) not in gone) for k, t in by_id.items()}
 
 
-def test_repeats(docs, by_id):
+def test_repeats(docs, by_id, monkeypatch):
     seen, want = set(), {}
     for k, text in sorted(by_id.items()):
         raw = text.encode()
@@ -92,7 +92,20 @@ def test_repeats(docs, by_id):
         seen.update(windows)
         kept = bytes(b for i, b in enumerate(raw) if i not in gone)
         want[k] = (len(raw), len(gone), sum(i - 1 not in gone for i in gone), hashlib.sha256(kept).hexdigest())
-    assert {r.doc_id: tuple(r)[1:5] for r in repeats.remove_repeats(docs).collect()} == want
+    for bucket in (repeats.BUCKET, 2):
+        monkeypatch.setattr(repeats, "BUCKET", bucket)
+        assert {r.doc_id: tuple(r)[1:5] for r in repeats.remove_repeats(docs).collect()} == want
+
+
+def test_a_phrase_in_every_document_spreads_over_buckets(spark, monkeypatch):
+    """Invented documents with the same 49 bytes amid different text."""
+    rng = random.Random(5)
+    own = lambda: "".join(rng.choices("abcdefghijklmnop", k=60))
+    phrase = own()[:49]
+    texts = spark.createDataFrame([(k, own() + phrase + own()) for k in range(1000)], "doc long, text string").repartition(4)
+    monkeypatch.setattr(repeats, "BUCKET", 100)
+    sizes = [r["count"] for r in repeats.shared_pieces(texts).groupBy("bucket").count().collect()]
+    assert sum(sizes) > 10_000 and max(sizes) < 300
 
 
 def test_contamination(spark, docs, by_id, monkeypatch):

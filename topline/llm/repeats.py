@@ -17,8 +17,13 @@ from topline.llm.storage import stored
 #: Length of a repeat in bytes, length of an anchor, and anchors to choose from in each window.
 LENGTH, GRAM = 50, 16
 CHOICE = LENGTH - GRAM + 1
-#: Window starts that are looked at together, and stretches that one task sorts.
-BLOCK, BUCKET = 1 << 20, 100_000
+#: Window starts that are looked at together, stretches that one task sorts, and single windows cut out together.
+BLOCK, BUCKET, WINDOWS = 1 << 20, 100_000, 50_000
+
+
+def _anchor(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Hashes of GRAM bytes, given as two numbers each."""
+    return mix(low * np.uint64(0xD1342543DE82EF95) + high)
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -31,7 +36,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     for low in range(0, len(data) - LENGTH + 1, BLOCK):
         part = data[low:low + BLOCK + LENGTH - 1]
         eight = np.ndarray(len(part) - 7, "<u8", np.ascontiguousarray(part).data, strides=(1,))
-        gram = mix(eight[:-8] * np.uint64(0xD1342543DE82EF95) + eight[8:])
+        gram = _anchor(eight[:-8], eight[8:])
         least = gram & ~np.uint64((1 << 21) - 1) | np.arange(len(gram), dtype=np.uint64)
         width = 1
         while width < CHOICE:
@@ -49,7 +54,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each stretch. An anchor that several documents of a batch share leaves under its own key once."""
+    """A row for each stretch. An anchor that several documents of a batch share leaves under its own key once,
+    with the number of its stretches there."""
     for batch in batches:
         held, docs = [], []
         for part in slices(iter([batch])):
@@ -66,8 +72,9 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again = np.ones(len(key), dtype=bool)
         again[first] = False
         again &= shared[group]
+        many = np.where(shared[group], np.where(again, 0, np.bincount(group)[group]), 1)
         key[again] = mix(key[again] + np.flatnonzero(again).astype(np.uint64))
-        yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc), pa.array(at), pa.array(shared[group])], ["key", "doc", "at", "shared"])
+        yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc), pa.array(at), pa.array(shared[group]), pa.array(many)], ["key", "doc", "at", "shared", "many"])
 
 
 def _first_of_equals(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -91,8 +98,20 @@ def _hashes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return whole.hashes(lower=False)
 
 
-def _cut_out(buckets: int):
-    """The bytes of shared stretches. Of equal ones in a batch only the first document's leave the task."""
+def _pieces(bucket: np.ndarray, doc: np.ndarray, start: np.ndarray, gram: np.ndarray, mine: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+    """A row for each piece, with its bytes where ``mine`` holds."""
+    strings = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+    strings = pa.compute.if_else(pa.array(mine), strings, pa.scalar(None, pa.binary()))
+    return pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int64)), pa.array(doc), pa.array(start), pa.array(np.diff(bounds)), pa.array(gram.view(np.int64)), strings],
+                                      ["bucket", "doc", "start", "size", "gram", "piece"])
+
+
+def _cut_out(buckets: int, crowded: np.ndarray):
+    """The bytes of shared stretches. Of equal ones in a batch only the first document's leave the task.
+
+    Stretches go to the bucket of their anchor. Those around a ``crowded`` anchor are cut into their windows of
+    LENGTH bytes, and each window goes to the bucket of its own bytes: equal windows still meet there.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, offsets = utf8(batch.column("text"))
@@ -104,13 +123,24 @@ def _cut_out(buckets: int):
             piece, bounds = _stretches(data, start + offsets[text], size)
             hashes = _hashes(piece, bounds)
             mine = _first_of_equals(hashes, doc) == doc
-            gram, edges = _stretches(piece, bounds[:-1] + place, np.full(len(place), GRAM))
-            gram = _hashes(gram, edges)
+            gram = _stretches(piece, bounds[:-1] + place, np.full(len(place), GRAM))[0].view("<u8")
+            gram = _anchor(gram[::2], gram[1::2])
+            apart = mine & np.isin(gram, crowded)
+            rest = np.flatnonzero(~apart)
             bucket = np.where(mine, gram, hashes + text.astype(np.uint64)) % np.uint64(buckets)
-            strings = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(piece)])
-            strings = pa.compute.if_else(pa.array(mine), strings, pa.scalar(None, pa.binary()))
-            yield pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int64)), pa.array(doc), pa.array(start), pa.array(size), pa.array(gram.view(np.int64)), strings],
-                                             ["bucket", "doc", "start", "size", "gram", "piece"])
+            yield _pieces(bucket[rest], doc[rest], start[rest], gram[rest], mine[rest], *_stretches(piece, bounds[rest], size[rest]))
+
+            apart = np.flatnonzero(apart)
+            for low in range(0, len(apart), WINDOWS // CHOICE):
+                some = apart[low:low + WINDOWS // CHOICE]
+                many = size[some] - LENGTH + 1
+                own = np.repeat(some, many)
+                shift = np.arange(len(own)) - np.repeat(np.cumsum(many) - many, many)
+                window, edges = _stretches(piece, bounds[own] + shift, np.full(len(own), LENGTH))
+                hashes = _hashes(window, edges)
+                first = _first_of_equals(hashes, doc[own]) == doc[own]
+                bucket = np.where(first, hashes, hashes + own.astype(np.uint64)) % np.uint64(buckets)
+                yield _pieces(bucket, doc[own], start[own] + shift, hashes, first, window, edges)
     return run
 
 
@@ -202,6 +232,23 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc"), *columns], ["doc", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
+def shared_pieces(texts: DataFrame) -> DataFrame:
+    """(bucket, doc, start, size, gram, piece): what documents may share, dealt so that equal windows meet in a bucket.
+
+    A bucket holds about BUCKET pieces, also where one anchor has many more stretches than that.
+    """
+    found = texts.mapInArrow(_find, "key long, doc long, at long, shared boolean, many long")
+    same = Window.partitionBy("key")
+    found = found.select("doc", "at", (F.col("shared") | (F.min("doc").over(same) < F.max("doc").over(same))).alias("shared"),
+                         F.struct("key", F.sum("many").over(same).alias("many")).alias("anchor")).where("shared")
+    found = stored(found.groupBy("doc").agg(F.collect_list("at").alias("at"), F.collect_list(F.when(F.col("anchor.many") > BUCKET, F.col("anchor"))).alias("crowded")), "stretches")
+    crowded = found.select(F.explode("crowded").alias("anchor")).select("anchor.*").distinct().collect()
+    windows = CHOICE * sum(r.many for r in crowded)
+    buckets = 1 + ((found.agg(F.sum(F.size("at"))).first()[0] or 0) + windows) // BUCKET
+    cut = _cut_out(buckets, np.array([r.key for r in crowded], np.int64).view(np.uint64))
+    return texts.join(found.select("doc", "at"), "doc").select("doc", "text", "at").mapInArrow(cut, "bucket long, doc long, start long, size long, gram long, piece binary")
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept_sha256, kept) for every document with an id.
 
@@ -211,17 +258,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     out; rows that share an id must share the text too.
 
     Every window of 50 bytes chooses an anchor by its content alone. Only stretches whose anchor occurs in several
-    documents are sorted, by anchor, so equal windows always meet. Copies are settled before that, within a batch
+    documents are sorted, by anchor, so equal windows always meet. An anchor with too many stretches for one task
+    has its windows compared one by one instead, spread by their content. Copies are settled before that, within a batch
     and then within a task, so a text with many copies is sorted once.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    found = texts.mapInArrow(_find, "key long, doc long, at long, shared boolean")
-    same = Window.partitionBy("key")
-    found = found.select("doc", "at", (F.col("shared") | (F.min("doc").over(same) < F.max("doc").over(same))).alias("shared")).where("shared")
-    found = stored(found.groupBy("doc").agg(F.collect_list("at").alias("at")), "stretches")
-    buckets = 1 + (found.agg(F.sum(F.size("at"))).first()[0] or 0) // BUCKET
-    pieces = texts.join(found, "doc").select("doc", "text", "at").mapInArrow(_cut_out(buckets), "bucket long, doc long, start long, size long, gram long, piece binary")
-    marks = pieces.groupBy("bucket").applyInArrow(_mark, "doc long, start long, end long")
+    marks = shared_pieces(texts).groupBy("bucket").applyInArrow(_mark, "doc long, start long, end long")
     marks = marks.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("marks"))
     return texts.join(marks, "doc", "left").select("doc", "text", "marks").mapInArrow(
         _remove, "doc long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary").withColumnRenamed("doc", id_col)
