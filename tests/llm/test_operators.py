@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -215,6 +216,19 @@ def test_licences(spark):
                    "p/q/c.txt": ("B", "text"), "p/s/": ("B", "LICENSE")}
 
 
+def test_wrapped_licences(spark):
+    """Licence texts over several lines, in a licence file, in comments and in a paragraph; the wording is made up."""
+    wording = ("Anyone may copy, change and sell this program for free, provided that this notice stays with every copy of it. "
+               "The program comes without any warranty, and its authors are not liable for damage that arises from its use.")
+    templates = spark.createDataFrame([("A", wording), ("B", "Released under the B licence.")], "license string, text string")
+    lines = textwrap.wrap(wording, 40)
+    halves = [*lines[:3], "", *lines[3:]]
+    files = {"a/LICENSE": "\n".join(["Copyright 2020 Someone", "", *halves]), "a/b/c.py": "x = 1", "d/e.py": "#!/bin/python\n" + "\n".join(f"# {x}" for x in halves) + "\nimport os\n" * 50,
+             "d/f.c": "/*\n" + "\n".join(halves) + "\n*/\n" + "int main;\n" * 50, "d/g.txt": "Some words\n\n" + "\n".join(lines) + "\n\nother words", "d/h.py": "# a comment\n# of two lines\nx = 2"}
+    got = {r.path: (r.license, r.origin) for r in licenses.scan_licenses(spark.createDataFrame(list(files.items()), "path string, text string"), templates).collect()}
+    assert got == {"a/LICENSE": ("A", "text"), "a/b/c.py": ("A", "a/LICENSE"), "d/e.py": ("A", "text"), "d/f.c": ("A", "text"), "d/g.txt": ("A", "text"), "d/h.py": (None, None)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")
