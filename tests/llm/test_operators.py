@@ -199,6 +199,15 @@ def test_suffix_tree_base_and_sum(docs, by_id):
         assert r.score < 0
 
 
+def test_suffix_tree_keeps_contexts_of_any_share(spark):
+    """Invented texts: among 600,000 other tokens, "left" is followed by "right" 40 times."""
+    words = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(200)), lambda x: F.concat(F.lit("w"), F.xxhash64("id", x) % 500)))
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), words.alias("text"))
+    docs = docs.unionByName(spark.range(3000, 3041).select(F.col("id").alias("doc_id"), F.lit("left right").alias("text")))
+    last = suffix_tree.score_texts(docs, F.col("doc_id") < 3040).where("doc_id = 3040").first()
+    assert last.train_tokens == 603_120 and last.score > last.base_score + 6
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))

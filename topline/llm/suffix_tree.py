@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +14,12 @@ from topline.llm.arrays import SPACED, Words, slices, utf8
 from topline.llm.storage import stored
 
 SLICE_BYTES = 4 << 20
-#: A context or a continuation needs this share of all training tokens. The shares bound the tree's size.
-CONTEXT_SHARE, NEXT_SHARE = 1e-4, 1e-5
+#: A context and a continuation have to occur so many times in training texts, whatever the size of the corpus.
+CONTEXT_COUNT, NEXT_COUNT = 20, 5
 #: Longest context in words, discount on counts, and nats by which each continuation must improve the fit.
 DEPTH, DISCOUNT, COST = 3, 0.5, 8.0
-#: Pairs that a task counts before it sends them on.
-PAIRS = 1_000_000
+#: Bits of the filters that hold back sequences without an entry. A full filter lets more pass, but never drops one.
+FILTER_BITS = 1 << 27
 
 END = np.uint64(1)
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -65,90 +66,103 @@ def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(table[at] == values, at, -1)
 
 
-def _pairs(depth: int, shared):
-    """Counts of (context, next token) in training texts, for contexts and tokens that can enter the tree."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, common = shared.value
-        held, size = [], 0
+def _filter(grams: DataFrame) -> np.ndarray:
+    """A bitmap with the bit of each ``gram`` set."""
+    bit = F.col("gram").bitwiseAND(FILTER_BITS - 1) + 1
+    parts = grams.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    out = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for part, bits in parts:
+        out[part - 1] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
+
 
-        def flush() -> pa.RecordBatch:
-            pairs, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(pairs // len(common)), pa.array(pairs % len(common)), pa.array(n)], ["context", "next", "n"])
+def _passes(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    at = grams & np.uint64(FILTER_BITS - 1)
+    return bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0
 
+
+def _continued(depth: int, shared):
+    """Counts of contexts with their next token in training texts, where both shorter sequences can be common."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1)
                 tokens, first = _tokens(row)
-                value, inside = contexts(tokens, first, depth)
+                context, inside = contexts(tokens, first, depth)
+                shorter = contexts(tokens, first, depth - 1)[0] * BASE + tokens
                 learn = np.repeat(row.column("learn")[0].values.to_numpy(zero_copy_only=False), np.diff(first))
                 at = np.flatnonzero(inside & learn)
-                context, following = _find(wanted, value[at]), _find(common, tokens[at])
-                both = (context >= 0) & (following >= 0)
-                held.append(context[both] * len(common) + following[both])
-                size += len(held[-1])
-                if size > PAIRS:
-                    yield flush()
-                    held, size = [], 0
-        if size:
-            yield flush()
+                at = at[_passes(shared.value, context[at]) & _passes(shared.value, shorter[at])]
+                grams, one, n = np.unique(context[at] * BASE + tokens[at], return_index=True, return_counts=True)
+                columns = (grams, context[at[one]], shorter[at[one]], n)
+                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in columns], ["gram", "context", "shorter", "n"])
     return run
 
 
-class SuffixTree:
-    """Levels of contexts: for each depth, sorted context hashes with the weight left to shorter contexts,
-    and sorted continuation hashes with their own share of the probability."""
+def _wanted(shared):
+    """The sequences of each slice that can have an entry in the tree."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1)
+                tokens, first = _tokens(row)
+                for depth in range(DEPTH + 1):
+                    before, inside = contexts(tokens, first, depth)
+                    grams = before[inside] * BASE + tokens[inside]
+                    grams = np.unique(grams[_passes(shared.value, grams)])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), row.column("slice")[0].as_py())), pa.array(grams.view(np.int64))], ["slice", "gram"])
+    return run
+
+
+def _entries(column: pa.Array) -> tuple[np.ndarray, ...]:
+    """(states, rest, edges, share) of a slice, from its list of the tree's entries."""
+    found, out = column.flatten(), []
+    for name in ("rest", "share"):
+        some = found.filter(found.field(name).is_valid())
+        grams = some.field("gram").to_numpy().view(np.uint64)
+        order = np.argsort(grams)
+        out += [grams[order], some.field(name).to_numpy()[order]]
+    return tuple(out)
 
-    def __init__(self, total: float):
-        self.total, self.levels = total, []
 
-    def probabilities(self, base: np.ndarray, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Chance of each token: its longest retained context, smoothed with the shorter ones and the unigrams."""
-        chance = base.copy()
-        for depth, (states, rest, edges, share) in enumerate(self.levels, 1):
-            value, inside = contexts(tokens, first, depth)
-            state = np.where(inside, _find(states, value), -1)
-            at = np.flatnonzero(state >= 0)
-            edge = _find(edges, value[at] * BASE + tokens[at])
-            chance[at] = chance[at] * rest[state[at]] + np.where(edge >= 0, share[edge] if len(share) else 0, 0)
-        return chance
+def probabilities(base: np.ndarray, tokens: np.ndarray, first: np.ndarray, states: np.ndarray, rest: np.ndarray, edges: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Chance of each token: its longest retained context, smoothed with the shorter ones and the unigrams.
+
+    ``states`` are sorted context hashes with the weight left to shorter contexts, ``edges`` sorted hashes of
+    contexts and their next token with that token's own share of the probability.
+    """
+    chance = base.copy()
+    for depth in range(1, DEPTH + 1):
+        value, inside = contexts(tokens, first, depth)
+        state = np.where(inside, _find(states, value), -1)
+        at = np.flatnonzero(state >= 0)
+        edge = _find(edges, value[at] * BASE + tokens[at])
+        chance[at] = chance[at] * rest[state[at]] + np.where(edge >= 0, share[edge] if len(share) else 0, 0)
+    return chance
 
 
-def grow(coded: DataFrame, common: list[tuple[int, int]], n: int, total: float) -> SuffixTree:
-    """Grow the tree from common words on: a context is tried only if its own last words were frequent enough.
+def grow(coded: DataFrame, words: DataFrame) -> DataFrame:
+    """(gram, rest, share): the tree's contexts with ``rest``, and their continuations with ``share``.
 
-    A context stays if its next tokens diverge from what the shorter contexts foretell by more than its
-    continuations cost. Tables on the driver are bounded by the two shares, whatever the size of the corpus.
+    ``words`` (gram, n, chance) has the common words. A context stays if its next tokens diverge from what the
+    shorter contexts foretell by more than its continuations cost. All tables are distributed.
     """
-    tree, context = SuffixTree(total), coded.sparkSession.sparkContext
-    words = np.array([w for w, _ in common], np.int64).view(np.uint64)
-    count = np.array([c for _, c in common], np.int64)
-    order = np.argsort(words)
-    words, count = words[order], count[order]
-    often = (count >= CONTEXT_SHARE * n) & (words != END)
-    states, seen, pasts = words[often], count[often], words[often][:, None]
+    last, entries, context = words, [], coded.sparkSession.sparkContext
     for depth in range(1, DEPTH + 1):
-        if not len(states):
-            break
-        pairs = coded.select("learn", "first", "tokens", "keys").mapInArrow(_pairs(depth, context.broadcast((states, words))), "context long, next long, n long")
-        found = pairs.groupBy("context", "next").agg(F.sum("n").alias("n")).where(F.col("n") >= NEXT_SHARE * n).collect()
-        s, w, c = np.array([tuple(r) for r in found], np.int64).reshape(-1, 3).T
-        text = np.concatenate([pasts[s], words[w][:, None]], axis=1)
-        # The chance without this context, from the last token of each short text (context, next).
-        flat, first = text.ravel(), np.arange(len(text) + 1) * text.shape[1]
-        before = tree.probabilities(np.repeat((count[w] + 1) / total, text.shape[1]), flat, first)[text.shape[1] - 1::text.shape[1]]
-        share = (c - DISCOUNT) / seen[s]
-        rest = 1 - np.bincount(s, share, len(states))
-        gain = np.bincount(s, c * np.log((share + rest[s] * before) / before) - COST, len(states))
-        gain += (seen - np.bincount(s, c, len(states))) * np.log(np.maximum(rest, 1e-12))
-        stay = gain > 0
-        edges = states[s] * BASE + words[w]
-        mine = np.flatnonzero(stay[s])
-        mine = mine[np.argsort(edges[mine])]
-        tree.levels.append((states[stay], rest[stay], edges[mine], share[mine]))
-        more = np.flatnonzero((c >= CONTEXT_SHARE * n) & (words[w] != END))
-        more = more[np.argsort(edges[more])]
-        states, seen, pasts = edges[more], c[more], text[more]
-    return tree
+        found = coded.select("learn", "first", "tokens", "keys").mapInArrow(_continued(depth, context.broadcast(_filter(last))), "gram long, context long, shorter long, n long")
+        found = found.groupBy("gram").agg(F.min("context").alias("context"), F.min("shorter").alias("shorter"), F.sum("n").alias("n")).where(F.col("n") >= NEXT_COUNT)
+        found = found.join(last.where(F.col("n") >= CONTEXT_COUNT).select(F.col("gram").alias("context"), F.col("n").alias("seen")), "context")
+        found = found.join(last.select(F.col("gram").alias("shorter"), F.col("chance").alias("before")), "shorter")
+        found = stored(found.select("gram", "context", "n", "seen", "before", ((F.col("n") - DISCOUNT) / F.col("seen")).alias("share")), "continuations")
+        rest = found.groupBy("context").agg((1 - F.sum("share")).alias("rest"))
+        gain = F.sum(F.col("n") * F.log((F.col("share") + F.col("rest") * F.col("before")) / F.col("before")) - COST)
+        unseen = (F.min("seen") - F.sum("n")) * F.log(F.greatest(F.min("rest"), F.lit(1e-12)))
+        states = found.join(rest, "context").groupBy("context").agg((gain + unseen).alias("gain"), F.min("rest").alias("rest")).where(F.col("gain") > 0)
+        states = stored(states.select("context", "rest"), "contexts")
+        last = found.join(states, "context", "left").select("gram", "n", F.coalesce(F.col("before") * F.col("rest") + F.col("share"), "before").alias("chance"))
+        entries += [states.select(F.col("context").alias("gram"), "rest", F.lit(None).cast("double").alias("share")),
+                    found.join(states, "context", "left_semi").select("gram", F.lit(None).cast("double").alias("rest"), "share")]
+    return stored(reduce(DataFrame.unionByName, entries), "tree")
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -160,8 +174,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     whose probabilities sum to 1 over the same words. ``n_known`` counts the tokens seen in training. A null text
     counts as an empty one, with its end only. Null and repeated ids are scored row by row.
 
-    Texts are coded once. Token counts are summed by word and go back to the slices that need them, so no task
-    and no broadcast holds the whole vocabulary.
+    Texts are coded once. Token counts and the tree's entries are summed in distributed tables and go back to the
+    slices that need them, so no task and no broadcast holds the whole vocabulary or tree.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -171,13 +185,12 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     words = stored(words.select("slice", "at", "keys", F.sum("counts").over(same).alias("n"), "counts", (F.min("slice").over(same) == F.col("slice")).alias("one")), "words")
     n, distinct = words.agg(F.sum("counts"), F.count_if(F.col("one") & (F.col("n") > 0))).first()
     n, total = n or 0, float((n or 0) + distinct + 1)
-    common = words.where(F.col("one") & (F.col("n") >= max(NEXT_SHARE * n, 1))).select("keys", "n").collect()
-    tree = grow(coded, common, n, total)
-    shared = docs.sparkSession.sparkContext.broadcast(tree.levels)
+    common = words.where(F.col("one") & (F.col("n") >= NEXT_COUNT))
+    tree = grow(coded, common.select(F.col("keys").alias("gram"), "n", ((F.col("n") + 1) / F.lit(total)).alias("chance")))
+    wanted = coded.select("slice", "first", "tokens", "keys").mapInArrow(_wanted(docs.sparkSession.sparkContext.broadcast(_filter(tree))), "slice long, gram long")
+    entries = wanted.join(tree, "gram").groupBy("slice").agg(F.collect_list(F.struct("gram", "rest", "share")).alias("entries"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = SuffixTree(total)
-        tree.levels = shared.value
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1)
@@ -187,12 +200,13 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                 count[found.field("at").to_numpy()] = found.field("n").to_numpy()
                 count = count[np.frombuffer(row.column("tokens")[0].as_buffer(), "<u4")]
                 base = (count + 1) / total
-                sums = [np.add.reduceat(x, first[:-1]) for x in (count > 0, np.log10(base), np.log10(tree.probabilities(base, tokens, first)))]
+                chance = probabilities(base, tokens, first, *_entries(row.column("entries")))
+                sums = [np.add.reduceat(x, first[:-1]) for x in (count > 0, np.log10(base), np.log10(chance))]
                 yield pa.RecordBatch.from_arrays([
                     row.column("ids")[0].values, pa.array(np.diff(first)), pa.array(sums[0].astype(np.int64)),
                     pa.array(np.full(len(first) - 1, n, np.int64)), pa.array(sums[1]), pa.array(sums[2])],
                     ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     counts = words.groupBy("slice").agg(F.collect_list(F.struct("at", "n")).alias("n"))
-    return coded.select("slice", "ids", "first", "tokens", "keys").join(counts, "slice").mapInArrow(
+    return coded.select("slice", "ids", "first", "tokens", "keys").join(counts, "slice").join(entries, "slice", "left").mapInArrow(
         scored, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumnRenamed("id", id_col)
