@@ -28,10 +28,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of similar lines. A document that loses all its words this way goes: it was a copy."""
+    """Keep one of each group of similar lines. A document that loses all its words this way goes: it was a copy.
+
+    Documents without an id have no place in the order of documents and pass as they are.
+    """
     lines = dedup_lines(docs, carry=("lang", "source"))
     lines = lines.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return lines.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    lines = lines.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return lines.unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from topline.llm import contamination, fuzzy_lines, licenses, line_rules, ngram_join, packing, quality, repeats, ring, suffix_tree
 from topline.llm.fm_index import FMIndex
 
@@ -84,6 +85,13 @@ def test_similar_lines(docs, by_id):
         k: "\n".join(line for n, line in enumerate(t.split("\n")) if (k, n) not in gone) for k, t in by_id.items()}
 
 
+def test_line_stage_keeps_documents_without_id(spark):
+    rows = [(1, "a line of some words", "en", "s", 20), (2, "a line of some words", "en", "s", 20), (None, "another text", "en", "s", 12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()
+    assert {tuple(r) for r in got} == {rows[0], rows[2]}
+
+
 def test_repeats(docs, by_id, monkeypatch):
     seen, want = set(), {}
     for k, text in sorted(by_id.items()):
