@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topline.llm import contamination, fuzzy_lines, line_rules, ngram_join, packing, quality, repeats, ring, suffix_tree
+from topline.llm import contamination, filter_audit, fuzzy_lines, line_rules, ngram_join, packing, quality, repeats, ring, suffix_tree
 
 
 def vocabulary() -> str:
@@ -76,3 +76,26 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_line_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of each document, and whether it stays once boilerplate is gone."""
     return line_rules.line_rules(_documents(spark, folder)).drop("text")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, in every order of them, and how many good and toxic documents go.
+
+    A fails under 50 words, B under 65 % distinct words, C over 5 % capitals, D with a symbol of ``#$%&*|``, and E if a
+    smaller id has the same text. A null text counts as an empty one and a null source as ''.
+    """
+    labels = spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    text = F.coalesce("text", F.lit(""))
+    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    docs = _documents(spark, folder).select("doc_id", F.coalesce("source", F.lit("")).alias("part"), text.alias("text"))
+    docs = docs.select("doc_id", "part", "text", F.size(words).alias("words"), F.size(F.array_distinct(words)).alias("distinct"))
+    docs = docs.select(
+        "doc_id", "part", F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest"), (F.col("words") < 50).alias("short"),
+        (100 * F.col("distinct") < 65 * F.col("words")).alias("repetitive"), (100 * F.regexp_count("text", F.lit("[A-Z]")) > 5 * F.length("text")).alias("capitals"),
+        F.col("text").rlike(r"[#$%&*|]").alias("symbols"))
+    cell = ["part", "short", "repetitive", "capitals", "symbols", "good", "toxic"]
+    cells = filter_audit.repeated_first(docs.join(labels, "doc_id", "left"), "doc_id", ["digest"], cell)
+    cells = cells.withColumns({f"{c}_lost": F.when(F.col(c), F.col("n")).otherwise(0) for c in ("good", "toxic")})
+    filters = {"A": "short", "B": "repetitive", "C": "capitals", "D": "symbols", "E": "repeated"}
+    return filter_audit.audit_filters(cells, filters, ("good_lost", "toxic_lost"))
