@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topline.llm import contamination, filter_audit, fuzzy_lines, line_rules, ngram_join, packing, quality, repeats, ring, suffix_tree
+from topline.llm import contamination, filter_audit, fuzzy_lines, line_rules, ngram_join, packing, passages, quality, repeats, ring, suffix_tree
 
 
 def vocabulary() -> str:
@@ -78,6 +78,11 @@ def document_line_rules(spark: SparkSession, folder: str) -> DataFrame:
     return line_rules.line_rules(_documents(spark, folder)).drop("text")
 
 
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 20-word windows that start earlier in the corpus."""
+    return passages.remove_passages(_documents(spark, folder)).withColumn("kept_sha256", F.sha2(F.col("text").cast("binary"), 256)).drop("text")
+
+
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five filters remove from each source, in every order of them, and how many good and toxic documents go.
 
