@@ -20,17 +20,12 @@ from topline.llm.arrays import SPACED, Words, mix, slices, utf8, windows
 WIDTH, PERIOD, COVER = 20, 13, (0, 1, 3, 9)
 ANCHOR = WIDTH - PERIOD + 1
 #: Text in a batch, and text whose anchors or windows one task compares at a time.
-SLICE_BYTES, BUCKET_BYTES = 4 << 20, 16 << 20
+SLICE_BYTES, BUCKET_BYTES = 4 << 20, 32 << 20
 
-#: Keys and their places, as packed numbers. A text is named by its id and a fingerprint, since ids may repeat.
-PLACES = {"key": "<u8", "more": "<u4", "doc": "<i8", "print": "<i8", "start": "<i4"}
-#: What a bucket finds out about the places of each text.
-FOUND = "doc long, print long, starts binary"
-
-
-def _binary(values: np.ndarray, at: np.ndarray) -> pa.Array:
-    """The runs of ``values`` between the bounds ``at``."""
-    return pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer((at * values.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+#: A place in the corpus, as packed numbers. A text is named by its id and a fingerprint, since ids may repeat.
+PLACE = {"doc": "<i8", "print": "<i8", "start": "<i4"}
+#: A place with its key. The bucket is part of a key, so 32 bits keep most anchors of a bucket apart; windows have 64 more.
+KEYED = {"key": "<u4", "more": "<u8", **PLACE}
 
 
 def _edges(*columns: np.ndarray) -> np.ndarray:
@@ -40,13 +35,17 @@ def _edges(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], np.any([c[1:] != c[:-1] for c in columns], axis=0), [True])))
 
 
-def _packed(places: dict[str, np.ndarray], buckets: int, settled: bool) -> pa.RecordBatch:
-    """A row for each bucket of keys, in the order of their places, where neighbours compress well."""
-    bucket = (places["key"] % np.uint64(buckets)).astype(np.int64)
+def _binary(values: np.ndarray, at: np.ndarray) -> pa.Array:
+    """The runs of ``values`` between the bounds ``at``."""
+    return pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer((at * values.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _packed(hashes: np.ndarray, buckets: int, places: dict[str, np.ndarray], kinds: dict[str, str]) -> dict[str, pa.Array]:
+    """A row for each bucket of ``hashes``, with its places in their order: neighbours compress well."""
+    bucket = (hashes % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     at = _edges(bucket[order])
-    return pa.RecordBatch.from_arrays([pa.array(bucket[order][at[:-1]]), pa.array(np.full(len(at) - 1, settled)),
-                                       *(_binary(places[c].astype(kind)[order], at) for c, kind in PLACES.items())], ["bucket", "settled", *PLACES])
+    return {"bucket": pa.array(bucket[order][at[:-1]])} | {c: _binary(places[c].astype(kind)[order], at) for c, kind in kinds.items()}
 
 
 def _later_places(order: np.ndarray, same: np.ndarray, *place: np.ndarray) -> np.ndarray:
@@ -61,34 +60,43 @@ def _sent(batch: pa.RecordBatch, words: Words, keys: np.ndarray, more: np.ndarra
     if not len(keys):
         return
     text = np.searchsorted(words.first, starts, side="right") - 1
-    places = {"key": keys, "more": more, "doc": batch.column("doc").to_numpy()[text], "print": batch.column("print").to_numpy()[text], "start": starts - words.first[text]}
+    places = {"key": keys >> np.uint64(32), "more": more, "doc": batch.column("doc").to_numpy()[text], "print": batch.column("print").to_numpy()[text],
+              "start": starts - words.first[text]}
     order = np.argsort(keys, kind="stable")
     same = np.concatenate(([False], (keys[order][1:] == keys[order][:-1]) & (more[order][1:] == more[order][:-1])))
     later = np.zeros(len(keys), dtype=bool)
     later[_later_places(order, same, places["doc"], places["print"], places["start"])] = True
-    yield _packed({c: x[~later] for c, x in places.items()}, buckets, False)
+    open_ = np.flatnonzero(~later)
     if first_too:
         later[order[:-1][same[1:]]] = True
-    known = {c: x[later] for c, x in places.items()}
-    known |= {"key": np.full(len(known["doc"]), keys[0]), "more": known["more"] * 0}
-    yield _packed(known, buckets, True)
+    places["more"] = np.where(later, 0, more)
+    for settled, rows, hashes in ((False, open_, keys[open_]), (True, np.flatnonzero(later), np.full(int(later.sum()), keys[0]))):
+        sent = _packed(hashes, buckets, {c: x[rows] for c, x in places.items()}, KEYED)
+        yield pa.RecordBatch.from_pydict(sent | {"settled": pa.array(np.full(len(sent["bucket"]), settled))})
 
 
-def _found(pick):
-    """For each text of a bucket the settled places, and those that ``pick`` chooses from the others."""
+def _found(pick, buckets: int):
+    """The settled places of a bucket, and those that ``pick`` chooses from the others, by buckets of texts."""
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        settled = np.repeat(table.column("settled").to_numpy(), np.diff(utf8(table.column("doc"))[1]) // 8)
-        places = {c: utf8(table.column(c))[0].view(kind) for c, kind in PLACES.items()}
+        settled = np.repeat(table.column("settled").to_numpy(), np.diff(utf8(table.column("key"))[1]) // 4)
+        places = {c: utf8(table.column(c))[0].view(kind) for c, kind in KEYED.items()}
         chosen = np.flatnonzero(~settled)
         chosen = np.concatenate((np.flatnonzero(settled), chosen[pick(*(x[chosen] for x in places.values()))]))
-        doc, print_, start = (places[c][chosen] for c in ("doc", "print", "start"))
-        order = np.lexsort((start, print_, doc))
-        at = _edges(doc[order], print_[order])
-        return pa.table({"doc": doc[order][at[:-1]], "print": print_[order][at[:-1]], "starts": _binary(start[order], at)})
+        chosen = chosen[np.lexsort((places["print"][chosen], places["doc"][chosen]))]
+        return pa.table(_packed(mix(places["print"][chosen]), buckets, {c: places[c][chosen] for c in PLACE}, PLACE))
     return run
 
 
+def _by_text(table: pa.Table) -> pa.Table:
+    """A row for each text of a bucket, with all its places."""
+    table = table.combine_chunks()
+    doc, print_, start = (utf8(table.column(c))[0].view(kind) for c, kind in PLACE.items())
+    order = np.lexsort((start, print_, doc))
+    at = _edges(doc[order], print_[order])
+    return pa.table({"doc": doc[order][at[:-1]], "print": print_[order][at[:-1]], "starts": _binary(start[order], at)})
+
+
 def _repeated(key, more, doc, print_, start) -> np.ndarray:
     """Places whose key occurs at another place too."""
     order = np.argsort(key)
@@ -118,16 +126,14 @@ def _anchors(buckets: int):
             keys, starts = windows(words.hashes(lower=False), words.first, ANCHOR)
             text = np.repeat(np.arange(batch.num_rows), np.diff(words.first))[starts]
             chosen = np.flatnonzero(np.isin(np.arange(PERIOD), COVER)[(starts - words.first[text]) % PERIOD] & (np.diff(words.first)[text] >= WIDTH))
-            yield from _sent(batch, words, keys[chosen], np.zeros(len(chosen), np.uint32), starts[chosen], True, buckets)
+            yield from _sent(batch, words, keys[chosen], np.zeros(len(chosen), np.uint64), starts[chosen], True, buckets)
     return run
 
 
 def _marked(batch: pa.RecordBatch, words: Words) -> np.ndarray:
     """The words of a batch at which the listed places are."""
-    lists = batch.column("starts")
-    values, at = utf8(lists.flatten())
-    many = np.diff(at[np.concatenate(([0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())))]) // 4
-    return values.view("<i4") + np.repeat(words.first[:-1], many)
+    starts, at = utf8(batch.column("starts"))
+    return starts.view("<i4") + np.repeat(words.first[:-1], np.diff(at) // 4)
 
 
 def _extended(buckets: int):
@@ -142,7 +148,7 @@ def _extended(buckets: int):
             anchors = np.cumsum(anchors)
             keys, starts = windows(hashes, words.first, WIDTH)
             chosen = np.flatnonzero(anchors[starts + PERIOD] > anchors[starts])
-            more = windows(mix(hashes), words.first, WIDTH)[0][chosen].astype(np.uint32)
+            more = windows(mix(hashes), words.first, WIDTH)[0][chosen]
             yield from _sent(batch, words, keys[chosen], more, starts[chosen], False, buckets)
     return run
 
@@ -186,10 +192,14 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
                         F.xxhash64(text).alias("print"), F.concat(text, F.lit(" ")).alias("text"))
     buckets = 1 + (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // BUCKET_BYTES
-    packed = f"bucket long, settled boolean, {', '.join(f'{c} binary' for c in PLACES)}"
-    by_text = lambda found: found.groupBy("doc", "print").agg(F.collect_list("starts").alias("starts"))
-    anchors = by_text(texts.mapInArrow(_anchors(buckets), packed).groupBy("bucket").applyInArrow(_found(_repeated), FOUND))
-    around = texts.join(anchors, ["doc", "print"]).mapInArrow(_extended(buckets), packed)
-    later = by_text(around.groupBy("bucket").applyInArrow(_found(_later), FOUND))
+    packed = lambda kinds: ", ".join(["bucket long", *(f"{c} binary" for c in kinds)])
+
+    def marks(keyed: DataFrame, pick) -> DataFrame:
+        found = keyed.groupBy("bucket").applyInArrow(_found(pick, buckets), packed(PLACE))
+        return found.groupBy("bucket").applyInArrow(_by_text, "doc long, print long, starts binary")
+
+    keyed = f"{packed(KEYED)}, settled boolean"
+    anchors = marks(texts.mapInArrow(_anchors(buckets), keyed), _repeated)
+    later = marks(texts.join(anchors, ["doc", "print"]).mapInArrow(_extended(buckets), keyed), _later)
     kind = texts.schema["id"].dataType.simpleString()
     return texts.join(later, ["doc", "print"], "left").mapInArrow(_kept, f"id {kind}, n_words long, n_removed long, text string").withColumnRenamed("id", id_col)
