@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from topline import schemas
-from topline.plans.publication import read_extracts
+from topline.plans.publication import extract_folders, read_extracts
 from topline.session import scratch_dir
 from topline.sources.store import StoredTable, VersionedTable, read_watermarks, write_market_extracts
 
@@ -61,6 +61,24 @@ def test_extracts_replace_requested_markets_only(spark):
     assert {r.market for r in read_extracts(spark, base).collect()} == {"ES", "IT"}
 
 
+def test_each_market_has_a_folder_of_its_own(spark, tmp_path):
+    """In the second run FR has no rows, and IT isn't asked for."""
+    base = str(tmp_path)
+    df = spark.createDataFrame([(m, k, "a", "x", "y", day(1), D(k), 1) for k in (1, 2) for m in ("ES", "FR", "IT")], schemas.MARKET_REPORT)
+    write_market_extracts(df, base, ["ES", "FR", "IT"])
+    first = extract_folders(spark, base)
+    write_market_extracts(df.where("market <> 'FR' and publisher_id = 2"), base, ["ES", "FR"])
+    second = extract_folders(spark, base)
+    assert sorted(second) == ["ES", "FR", "IT"] and second["IT"] == first["IT"] and second["ES"] != first["ES"]
+    rows = {m: [r.publisher_id for r in spark.read.parquet(f).orderBy("publisher_id").collect()] for m, f in second.items()}
+    assert rows == {"ES": [2], "FR": [], "IT": [1, 2]}
+    assert {os.path.basename(f) for f in second.values()} == {"market=ES", "market=FR", "market=IT"}
+    assert sorted(os.listdir(os.path.dirname(second["ES"]))) == ["._SUCCESS.crc", "_SUCCESS", "market=ES", "market=FR"]
+    assert sorted((r.market, r.publisher_id) for r in read_extracts(spark, base).collect()) == [("ES", 2), ("IT", 1), ("IT", 2)]
+    with pytest.raises(ValueError):
+        write_market_extracts(df, base, ["../ES"])
+
+
 def test_failed_replace_keeps_the_old_rows(spark):
     table, base = _table(spark)
     versioned = VersionedTable(spark, f"{base}/versioned", schemas.PUBLISHER_PERF)

@@ -25,6 +25,11 @@ def read_extracts(spark: SparkSession, path: str, markets: Sequence[str] | None
     return df
 
 
+def extract_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folder that holds the current extract of each market, and nothing else."""
+    return VersionedTable(spark, path, MARKET_REPORT, "market").folders()
+
+
 def publish_market_extracts(sources: Tables, perf: DataFrame, extracts_path: str, status_path: str, as_of: _dt.date,
                             markets: Sequence[str] = MARKETS, n: int = TOP_N, require: str = "any",
                             job: str = "market_report_publication") -> DataFrame:

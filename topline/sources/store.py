@@ -27,6 +27,8 @@ from topline.functions.dates import Windows, in_windows
 from topline.session import scratch_dir
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+#: Names that stand for themselves in a folder name.
+_PART = re.compile(r"^[\w .-]+$")
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
@@ -138,8 +140,9 @@ def append_rows(df: DataFrame, path: str) -> None:
 class VersionedTable:
     """Rows that are replaced in one commit: all of them, or those of some values of ``part_col``.
 
-    Every write goes to a new version folder; a row in the commit history then makes it
-    current. A write that fails leaves the last version in place.
+    Every write goes to a new version folder; rows in the commit history then make it
+    current. A write that fails leaves the last version in place. With ``part_col`` each
+    value has a folder of its own in the version, which holds its rows alone, or none.
     """
 
     COMMITS = "part string, version string, committed_ts timestamp"
@@ -147,27 +150,54 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, part_col: str | None = None):
         self.spark, self.path, self.schema, self.part_col = spark, path, schema, part_col
 
+    def _version(self, version: str) -> str:
+        return f"{self.path}/versions/{version}"
+
+    def _folder(self, part: str, version: str) -> str:
+        return f"{self._version(version)}/{self.part_col}={part}" if self.part_col else self._version(version)
+
     def replace(self, df: DataFrame, parts: Sequence[str] = ("",)) -> None:
         """Make ``df`` the rows of ``parts``; a part without rows in ``df`` is empty afterwards."""
+        if self.part_col and not all(_PART.match(part) for part in parts):
+            raise ValueError(f"not plain names of parts: {list(parts)}")
         version = uuid.uuid4().hex
-        df.select(*(F.col(f.name).cast(f.dataType) for f in self.schema)).write.parquet(f"{self.path}/versions/{version}")
+        rows = df.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
+        if self.part_col:
+            rows.where(F.col(self.part_col).isin(*parts)).write.partitionBy(self.part_col).parquet(self._version(version))
+            written = {str(r[0]) for r in self._read(version).select(self.part_col).distinct().collect()}
+            empty = self.spark.createDataFrame([], T.StructType([f for f in self.schema if f.name != self.part_col]))
+            for part in set(parts) - written:
+                empty.write.parquet(self._folder(part, version))
+        else:
+            rows.write.parquet(self._version(version))
         now = _dt.datetime.now(_dt.timezone.utc)
         append_rows(self.spark.createDataFrame([(part, version, now) for part in parts], self.COMMITS).coalesce(1), f"{self.path}/commits")
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first commit."""
-        rows = self.spark.createDataFrame([], self.schema)
+    def _read(self, version: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._version(version)).select(*self.schema.fieldNames())
+
+    def versions(self) -> dict[str, str]:
+        """The current version of each part; none before the first commit."""
         try:
             commits = self.spark.read.schema(self.COMMITS).parquet(f"{self.path}/commits")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return rows
+            return {}
+        return {r[0]: r[1] for r in commits.groupBy("part").agg(F.max_by("version", "committed_ts")).collect()}
+
+    def folders(self) -> dict[str, str]:
+        """The folder with the current rows of each part, for readers that take one part alone."""
+        return {part: self._folder(part, version) for part, version in self.versions().items()}
+
+    def read(self) -> DataFrame:
+        """The current rows; none before the first commit."""
+        rows = self.spark.createDataFrame([], self.schema)
         current: dict[str, list[str]] = {}
-        for part, version in commits.groupBy("part").agg(F.max_by("version", "committed_ts")).collect():
+        for part, version in self.versions().items():
             current.setdefault(version, []).append(part)
         for version, parts in current.items():
-            found = self.spark.read.schema(self.schema).parquet(f"{self.path}/versions/{version}")
+            found = self._read(version)
             rows = rows.unionByName(found.where(F.col(self.part_col).isin(parts)) if self.part_col else found)
         return rows
 
