@@ -7,7 +7,7 @@ import pytest
 
 from topline import schemas
 from topline.functions.dates import in_windows, window_dates
-from topline.operators import freshness, merge, periods, ranking, rollups, sellers
+from topline.operators import freshness, merge, periods, quality, ranking, rollups, sellers
 
 AS_OF = dt.date(2018, 2, 26)
 
@@ -236,3 +236,28 @@ def test_ranking_stale(spark, ranked, rebuild):
 def test_next_due_date(spark, data_dt, due):
     one = spark.createDataFrame([(data_dt,)], "data_dt date")
     assert periods.next_due_date(_calendar(spark), one).first().next_due_dt == due
+
+
+def test_lists_end_at_rank_125(spark):
+    """130 publishers of one programme and market, the last six with equal sums; another programme has three."""
+    totals = [(p, k, f"n{k}", "x", "y", day(1), D(1000 - min(k, 125))) for p, n in ((11, 130), (12, 3)) for k in range(1, n + 1)]
+    totals = spark.createDataFrame(totals, schemas.PUBLISHER_RANKING.fieldNames()[:-1]).repartition(7)
+    markets = spark.createDataFrame([("ES", 11), ("FR", 12)], schemas.MARKET_PROGRAMS)
+    want = {(1, k, k) for k in range(1, 126)} | {(2, k, k) for k in range(1, 4)}
+    assert {(r.program_id - 10, r.publisher_id, r.rk) for r in ranking.top_publishers(totals).collect()} == want
+    assert {(1 + (r.market == "FR"), r.publisher_id, r.rk) for r in ranking.market_report(totals, markets).collect()} == want
+
+
+def test_segment_row_that_ends_before_it_begins(spark):
+    """It overlaps with nothing, but counts among the seller's rows."""
+    rows = [(1, day(20), day(10), 36, 1), (1, day(12), day(5), 36, 2), (1, day(5), day(9), 37, 3), (2, day(20), day(10), 36, 1), (2, day(5), day(9), 36, 1)]
+    found = quality.overlapping_segments(spark.createDataFrame(rows, schemas.SELLER_SEGMENT_HIST)).collect()
+    assert [tuple(r) for r in found] == [(1, 3, day(12))]
+
+
+def test_interval_join_keeps_every_row(spark):
+    lines = txn(spark, [(day(n), 1, 7, k, 1, seller, 6, 1, D("1"), D("1")) for k, (n, seller) in enumerate([(10, 1), (10, 1), (9, 1), (30, 1), (10, None), (10, 2)])])
+    segments = [(1, day(20), day(10), 36, 1), (1, day(12), day(5), 36, 2), (1, day(40), day(1), 99, 2), (None, day(40), day(1), 36, 1)]
+    joined = sellers.segment_interval_join(lines, spark.createDataFrame(segments, schemas.SELLER_SEGMENT_HIST))
+    assert joined.columns == [*lines.columns, "beg_dt", "end_dt", "group_cd", "segment_cd"]
+    assert sorted((r.trans_id, r.segment_cd or 0) for r in joined.collect()) == [(0, 1), (0, 2), (1, 1), (1, 2), (2, 2), (3, 0), (4, 0), (5, 0)]

@@ -59,3 +59,15 @@ def test_calendar_is_broadcast(spark, sf001):
 def test_b2c_range_join_is_keyed_on_seller(spark, sf001):
     text = plan(queries.b2c_daily(spark, sf001))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_lines_never_meet_the_segment_history_by_seller_alone(spark, sf001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(queries.segment_interval_join(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(([^)]*), \d+\)", text)
+    by_seller = [columns for columns, keys in shuffled if keys.split("#")[0] == "seller_id" and "," not in keys]
+    assert by_seller and not any("trans_id" in columns for columns in by_seller)

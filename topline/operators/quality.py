@@ -84,8 +84,8 @@ def overlapping_segments(segments: DataFrame, open_end: _dt.date = _dt.date(9999
     A sweep over interval edges: +1 on each ``beg_dt``, -1 the day after each ``end_dt``;
     the running sum per seller is the number of rows covering a day.
     """
-    qual = qualifying_segments(segments)
-    qual = qual.where(F.col("end_dt") >= F.col("beg_dt"))  # a row that ends before it begins covers no day
+    every = qualifying_segments(segments)
+    qual = every.where(F.col("end_dt") >= F.col("beg_dt"))  # a row that ends before it begins covers no day
     starts = qual.select("seller_id", F.col("beg_dt").alias("day"), F.lit(1).alias("delta"))
     ends = (qual.where(F.col("end_dt") < F.lit(open_end))
             .select("seller_id", F.date_add(F.col("end_dt"), 1).alias("day"), F.lit(-1).alias("delta")))
@@ -93,7 +93,7 @@ def overlapping_segments(segments: DataFrame, open_end: _dt.date = _dt.date(9999
     w = Window.partitionBy("seller_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first = (edges.withColumn("covering", F.sum("delta").over(w)).where(F.col("covering") >= 2)
              .groupBy("seller_id").agg(F.min("day").alias("first_overlap_dt")))
-    counts = qual.groupBy("seller_id").agg(F.count(F.lit(1)).cast("bigint").alias("qualifying_rows"))
+    counts = every.groupBy("seller_id").agg(F.count(F.lit(1)).cast("bigint").alias("qualifying_rows"))
     return first.join(counts, "seller_id").select("seller_id", "qualifying_rows", "first_overlap_dt")
 
 

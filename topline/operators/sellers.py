@@ -37,14 +37,15 @@ def segment_interval_join(rows: DataFrame, segments: DataFrame) -> DataFrame:
     """Left point-in-time join: each row meets every qualifying segment row of its seller
     valid on its date (``beg_dt <= dt <= end_dt``), or one null match.
 
-    Rows without a seller can match nothing; a salt spreads them over the join's partitions.
+    Only the distinct (seller_id, dt) pairs of ``rows`` meet the history. The rows then join the matches on
+    both columns, so a seller with many rows spreads over its days, and so do rows without a seller,
+    which match nothing.
     """
     qual = qualifying_segments(segments).select(
         F.col("seller_id").alias("_seg_seller_id"), "beg_dt", "end_dt", "group_cd", "segment_cd")
-    salted = rows.withColumn("_spread", F.coalesce("seller_id", F.xxhash64(*rows.columns)))
-    cond = ((F.col("seller_id") == F.col("_seg_seller_id")) & (F.col("_spread") == F.col("_seg_seller_id"))
-            & F.col("dt").between(F.col("beg_dt"), F.col("end_dt")))
-    return salted.join(qual, cond, "left").drop("_seg_seller_id", "_spread")
+    valid = (F.col("seller_id") == F.col("_seg_seller_id")) & F.col("dt").between(F.col("beg_dt"), F.col("end_dt"))
+    found = seller_days(rows).join(qual, valid).drop("_seg_seller_id")
+    return rows.join(found, ["seller_id", "dt"], "left").select(*rows.columns, "beg_dt", "end_dt", "group_cd", "segment_cd")
 
 
 def seller_days(rows: DataFrame) -> DataFrame:

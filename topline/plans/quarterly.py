@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topline.config import RANKING_JOB_MARKETS, RANKING_REPORT, TOP_N, WEEKLY_REPORT
-from topline.operators.freshness import ranking_stale, report_due
+from topline.operators.freshness import current_watermark, ranking_stale, report_due
 from topline.operators.periods import data_date, next_due_date
 from topline.operators.ranking import market_report, previous_quarter_of, publisher_ranking
 from topline.plans.status import record
-from topline.schemas import PUBLISHER_RANKING, REPORT_CONTROL
+from topline.plans.weekly import WeeklyStore, weekly_refresh
+from topline.schemas import PUBLISHER_RANKING, REPORT_CONTROL, REPORT_RUN
 from topline.sources.store import VersionedTable, append_rows, write_market_extracts
 from topline.sources.tables import Tables
 
@@ -51,3 +52,23 @@ def quarterly_ranking_job(sources: Tables, perf: DataFrame, ranking_table: Versi
     record(spark, status_path, job, as_of, "rebuild", "written" if rebuild else "skipped", f"ranked_through={stale['ranked_through']}")
     record(spark, status_path, job, as_of, "extracts", "written", ",".join(markets))
     return stored if rebuild else spark.createDataFrame([], PUBLISHER_RANKING)
+
+
+def report_cycle(sources: Tables, store: WeeklyStore, ranking_table: VersionedTable, control_path: str, as_of: _dt.date) -> DataFrame:
+    """A report run, a weekly refresh and another report run, on the same stored tables; a row for each report run.
+
+    ``data_dt`` and ``due_dt`` are what the run found, ``ranked_through`` and ``next_due_dt`` the watermarks it left.
+    """
+    spark, rows = sources.spark, []
+
+    def watermark(report: str) -> _dt.date | None:
+        return current_watermark(spark.read.schema(REPORT_CONTROL).parquet(control_path), report).first()[0]
+
+    for run in (1, 2):
+        if run > 1:
+            weekly_refresh(sources, store, as_of)
+        perf, before = store.daily.read(), ranking_table.versions()
+        due = report_due(perf, spark.read.schema(REPORT_CONTROL).parquet(control_path), as_of).first()
+        quarterly_ranking_job(sources, perf, ranking_table, control_path, f"{store.extracts_path}_by_ranking", store.status_path, as_of)
+        rows.append((run, due["data_dt"], due["due_dt"], due["ready"], ranking_table.versions() != before, watermark(RANKING_REPORT), watermark(WEEKLY_REPORT)))
+    return spark.createDataFrame(rows, REPORT_RUN)

@@ -91,6 +91,9 @@ WEEKLY_TOP = _schema(
 RUN_STATUS = _schema(
     "job string;as_of date;step string;outcome string;detail string;recorded_ts timestamp"
 )
+REPORT_RUN = _schema(
+    "run int;data_dt date;due_dt date;ready boolean;rebuilt boolean;ranked_through date;next_due_dt date"
+)
 
 TABLES: dict[str, T.StructType] = {
     "txn_fact": TXN_FACT,

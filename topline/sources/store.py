@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -120,8 +120,14 @@ class StoredTable:
         The fresh rows are first written to ``staging_path`` (a new folder in the shared
         scratch area), which fixes them for the rest of the run and cuts their lineage.
         """
+        return self._restate(fresh, F.lit(True) if windows is None else in_windows(F.col(self.partition_col), as_of, windows), staging_path)
+
+    def restate_days(self, fresh: DataFrame, days: Sequence[_dt.date], staging_path: str) -> dict[str, int]:
+        """Make the given dates hold exactly the fresh rows, as ``restate`` does for windows."""
+        return self._restate(fresh, F.col(self.partition_col).isin(*days), staging_path)
+
+    def _restate(self, fresh: DataFrame, window: Column, staging_path: str) -> dict[str, int]:
         col = self.partition_col
-        window = F.lit(True) if windows is None else in_windows(F.col(col), as_of, windows)
         self._bind(fresh.where(window)).write.mode("errorifexists").parquet(staging_path)
         staged = self.spark.read.parquet(staging_path)
         fresh_days = {r[0] for r in staged.select(col).distinct().collect()}
