@@ -82,6 +82,7 @@ def _profiles(profile: Profile):
         for batch in batches:
             if not batch.num_rows:
                 continue
+            batch = batch.take(pa.array(np.unique(batch.column("id").to_numpy(), return_index=True)[1]))  # rows that share an id share the text
             parts = [profile(*utf8(part.column("text"))) for part in slices(iter([batch]))]
             size, one, two = (np.concatenate([part[k] for part in parts]) for k in range(3))
             keys = _thin([keys for part in parts for keys in part[3]])
