@@ -166,6 +166,40 @@ def test_packing_keeps_every_token(docs, by_id):
     assert [filled[k] for k in range(len(filled) - 1)] == [1024] * (len(filled) - 1)
 
 
+def test_every_sequence_holds_the_mixture(spark):
+    """Invented documents of twenty sources with like numbers of tokens, and of a hundred tiny ones."""
+    rng = random.Random(6)
+    source = lambda k: f"s{k % 20}" if k % 50 else f"tiny{k // 50 % 100}"
+    docs = spark.createDataFrame([(k, " ".join(rng.choices(["some", "words", "of", "a", "text"], k=rng.randint(5, 90))), source(k)) for k in range(6000)],
+                                 "doc_id long, text string, source string")
+    rows = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).select("doc_id", "sequence_id", "length").collect()
+    windows, own = {}, Counter()
+    for r in rows:
+        mine = source(r.doc_id) if r.doc_id % 50 else "tiny"
+        windows.setdefault(r.sequence_id, Counter())[mine] += r.length
+        own[mine] += r.length
+    windows = {k: w for k, w in windows.items() if k < max(windows) - 1}  # the last round is short
+    assert len(windows) > 200 and len(own) == 21
+    assert max(abs(w[s] - 1024 * own[s] / own.total()) for w in windows.values() for s in own) <= 3
+
+
+def test_a_given_mixture(spark):
+    """Source b has the fewest tokens for its share, so the mixture holds until it ends."""
+    docs = spark.createDataFrame([(k, "words of a text " * 30, "abc"[k % 3]) for k in range(900)], "doc_id long, text string, source string")
+    rows = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), shares={"a": 1, "b": 2}).collect()
+    early = Counter()
+    for r in rows:
+        if r.sequence_id < 50:
+            early["abc"[r.doc_id % 3]] += r.length
+    assert early.total() == 50 * 1024 and abs(early["b"] / early.total() - 0.5) < 0.01 and abs(early["a"] - early["c"]) < 100
+
+
+def test_one_more_shard_moves_few_rows(spark):
+    rows = spark.range(50_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    before, after = (ring.assign_shards(rows, shards).select("doc_id", F.col("shard").alias(f"s{shards}")) for shards in (16, 17))
+    assert before.join(after, "doc_id").where("s16 <> s17").count() < 0.15 * 50_000
+
+
 def test_shards_are_equal_and_gapless(spark, docs):
     for rows, shards in ((docs, 4), (spark.range(5000).select(F.col("id").alias("doc_id"), F.lit(None).cast("string").alias("text")), 16)):
         slots = {}
