@@ -14,8 +14,11 @@ CELLS = 1 << 16
 
 
 def _ring(spark, shards: int, nodes: int) -> DataFrame:
-    """(cell, home, node): the shard that is first met clockwise from each cell, and whether a node lies in the cell."""
-    node = spark.range(shards * nodes).select(F.pmod(F.xxhash64(F.lit("node"), "id"), F.lit(CELLS)).alias("cell"), (F.col("id") % shards).cast("int").alias("shard"))
+    """(cell, home, node): the shard that is first met clockwise from each cell, and whether a node lies in the cell.
+
+    A shard's nodes have the same places whatever the number of shards, so one more shard leaves those of the others alone.
+    """
+    node = spark.range(shards * nodes).select(F.pmod(F.xxhash64(F.lit("node"), "id"), F.lit(CELLS)).alias("cell"), F.floor(F.col("id") / nodes).cast("int").alias("shard"))
     node = node.groupBy("cell").agg(F.min("shard").alias("shard"))
     back = Window.orderBy(F.desc("cell")).rowsBetween(Window.unboundedPreceding, 0)
     ring = spark.range(CELLS).withColumnRenamed("id", "cell").join(node, "cell", "left")
