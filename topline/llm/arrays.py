@@ -144,3 +144,23 @@ def shingle_sets(values: np.ndarray, first: np.ndarray, width: int) -> list[np.n
         else:
             out.append(np.unique(shingles[bounds[k]:bounds[k + 1]]))
     return out
+
+
+def edges(*columns: np.ndarray) -> np.ndarray:
+    """Bounds of the runs of equal rows."""
+    if not len(columns[0]):
+        return np.zeros(1, np.int64)
+    return np.flatnonzero(np.concatenate(([True], np.any([c[1:] != c[:-1] for c in columns], axis=0), [True])))
+
+
+def binary(values: np.ndarray, at: np.ndarray) -> pa.Array:
+    """The runs of ``values`` between the bounds ``at``."""
+    return pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer((at * values.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def packed_by(hashes: np.ndarray, buckets: int, columns: dict[str, np.ndarray], kinds: dict[str, str]) -> dict[str, pa.Array]:
+    """A row for each bucket of ``hashes``, with its values in their order: neighbours compress well."""
+    bucket = (hashes % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    at = edges(bucket[order])
+    return {"bucket": pa.array(bucket[order][at[:-1]])} | {c: binary(columns[c].astype(kind)[order], at) for c, kind in kinds.items()}

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topline.llm.arrays import SPACED, Words, mix, slices, utf8, windows
+from topline.llm.arrays import SPACED, Words, binary, edges, mix, packed_by, slices, utf8, windows
 
 WIDTH, PERIOD, COVER = 20, 13, (0, 1, 3, 9)
 ANCHOR = WIDTH - PERIOD + 1
@@ -28,26 +28,6 @@ PLACE = {"doc": "<i8", "print": "<i8", "start": "<i4"}
 KEYED = {"key": "<u4", "more": "<u8", **PLACE}
 
 
-def _edges(*columns: np.ndarray) -> np.ndarray:
-    """Bounds of the runs of equal rows."""
-    if not len(columns[0]):
-        return np.zeros(1, np.int64)
-    return np.flatnonzero(np.concatenate(([True], np.any([c[1:] != c[:-1] for c in columns], axis=0), [True])))
-
-
-def _binary(values: np.ndarray, at: np.ndarray) -> pa.Array:
-    """The runs of ``values`` between the bounds ``at``."""
-    return pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer((at * values.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
-
-
-def _packed(hashes: np.ndarray, buckets: int, places: dict[str, np.ndarray], kinds: dict[str, str]) -> dict[str, pa.Array]:
-    """A row for each bucket of ``hashes``, with its places in their order: neighbours compress well."""
-    bucket = (hashes % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    at = _edges(bucket[order])
-    return {"bucket": pa.array(bucket[order][at[:-1]])} | {c: _binary(places[c].astype(kind)[order], at) for c, kind in kinds.items()}
-
-
 def _later_places(order: np.ndarray, same: np.ndarray, *place: np.ndarray) -> np.ndarray:
     """Rows elsewhere than the first of their run, from the rows in order and whether each is the ``same`` as the one before."""
     first = order[np.flatnonzero(~same)[np.cumsum(~same) - 1]]
@@ -71,7 +51,7 @@ def _sent(batch: pa.RecordBatch, words: Words, keys: np.ndarray, more: np.ndarra
         later[order[:-1][same[1:]]] = True
     places["more"] = np.where(later, 0, more)
     for settled, rows, hashes in ((False, open_, keys[open_]), (True, np.flatnonzero(later), np.full(int(later.sum()), keys[0]))):
-        sent = _packed(hashes, buckets, {c: x[rows] for c, x in places.items()}, KEYED)
+        sent = packed_by(hashes, buckets, {c: x[rows] for c, x in places.items()}, KEYED)
         yield pa.RecordBatch.from_pydict(sent | {"settled": pa.array(np.full(len(sent["bucket"]), settled))})
 
 
@@ -84,7 +64,7 @@ def _found(pick, buckets: int):
         chosen = np.flatnonzero(~settled)
         chosen = np.concatenate((np.flatnonzero(settled), chosen[pick(*(x[chosen] for x in places.values()))]))
         chosen = chosen[np.lexsort((places["print"][chosen], places["doc"][chosen]))]
-        return pa.table(_packed(mix(places["print"][chosen]), buckets, {c: places[c][chosen] for c in PLACE}, PLACE))
+        return pa.table(packed_by(mix(places["print"][chosen]), buckets, {c: places[c][chosen] for c in PLACE}, PLACE))
     return run
 
 
@@ -93,8 +73,8 @@ def _by_text(table: pa.Table) -> pa.Table:
     table = table.combine_chunks()
     doc, print_, start = (utf8(table.column(c))[0].view(kind) for c, kind in PLACE.items())
     order = np.lexsort((start, print_, doc))
-    at = _edges(doc[order], print_[order])
-    return pa.table({"doc": doc[order][at[:-1]], "print": print_[order][at[:-1]], "starts": _binary(start[order], at)})
+    at = edges(doc[order], print_[order])
+    return pa.table({"doc": doc[order][at[:-1]], "print": print_[order][at[:-1]], "starts": binary(start[order], at)})
 
 
 def _repeated(key, more, doc, print_, start) -> np.ndarray:

@@ -28,13 +28,13 @@ def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
         spark.conf.set(name, previous)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, codec: str | None = None) -> DataFrame:
     """``df`` written once as Parquet below ``spark.checkpoint.dir`` and read back.
 
     Later steps read only the columns they need, and a lost executor costs no recomputation.
     """
     path = scratch_dir(df.sparkSession, purpose)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression=codec)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -7,19 +7,21 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topline.llm.arrays import SPACED, Words, slices, utf8
+from topline.llm.arrays import SPACED, Words, binary, packed_by, slices, utf8
 from topline.llm.storage import stored
 
-SLICE_BYTES = 4 << 20
+#: Text in a slice, and training tokens whose continuations one task counts.
+SLICE_BYTES, BUCKET_TOKENS = 8 << 20, 3_000_000
 #: A context and a continuation have to occur so many times in training texts, whatever the size of the corpus.
 CONTEXT_COUNT, NEXT_COUNT = 20, 5
 #: Longest context in words, discount on counts, and nats by which each continuation must improve the fit.
 DEPTH, DISCOUNT, COST = 3, 0.5, 8.0
-#: Bits of the filters that hold back sequences without an entry. A full filter lets more pass, but never drops one.
-FILTER_BITS = 1 << 27
+#: Bits of the filters that hold back sequences without an entry, at most and for each entry. A full filter lets more
+#: pass, but never drops one.
+FILTER_BITS, ENTRY_BITS = 1 << 27, 64
 
 END = np.uint64(1)
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -67,61 +69,147 @@ def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _filter(grams: DataFrame) -> np.ndarray:
-    """A bitmap with the bit of each ``gram`` set."""
+    """A bitmap with the bit of each ``gram`` set, folded to half its size as long as few bits are."""
     bit = F.col("gram").bitwiseAND(FILTER_BITS - 1) + 1
     parts = grams.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
     out = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
     for part, bits in parts:
         out[part - 1] = np.frombuffer(bits, np.uint8)
-    return out.ravel()
+    out, entries = out.ravel(), int(np.bitwise_count(out).sum(dtype=np.int64))
+    while len(out) > 1 and len(out) * 8 >= 2 * ENTRY_BITS * entries:
+        out = out[:len(out) // 2] | out[len(out) // 2:]
+    return out
 
 
 def _passes(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    at = grams & np.uint64(FILTER_BITS - 1)
+    at = grams & np.uint64(len(bits) * 8 - 1)
     return bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
-def _continued(depth: int, shared):
-    """Counts of contexts with their next token in training texts, where both shorter sequences can be common."""
+def _continuations(row: pa.RecordBatch, depth: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(gram, context, shorter) at each place of training texts where a context and both shorter sequences can be common."""
+    tokens, first = _tokens(row)
+    context, inside = contexts(tokens, first, depth)
+    shorter = contexts(tokens, first, depth - 1)[0] * BASE + tokens
+    learn = np.repeat(row.column("learn")[0].values.to_numpy(zero_copy_only=False), np.diff(first))
+    at = np.flatnonzero(inside & learn)
+    at = at[_passes(common, context[at]) & _passes(common, shorter[at])]
+    return context[at] * BASE + tokens[at], context[at], shorter[at]
+
+
+def _counted(depth: int, common, buckets: int):
+    """How often each slice has each continuation, packed: half a hash for each, by buckets of the other half."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                row = batch.slice(k, 1)
-                tokens, first = _tokens(row)
-                context, inside = contexts(tokens, first, depth)
-                shorter = contexts(tokens, first, depth - 1)[0] * BASE + tokens
-                learn = np.repeat(row.column("learn")[0].values.to_numpy(zero_copy_only=False), np.diff(first))
-                at = np.flatnonzero(inside & learn)
-                at = at[_passes(shared.value, context[at]) & _passes(shared.value, shorter[at])]
-                grams, one, n = np.unique(context[at] * BASE + tokens[at], return_index=True, return_counts=True)
-                columns = (grams, context[at[one]], shorter[at[one]], n)
+                grams, n = np.unique(_continuations(batch.slice(k, 1), depth, common.value)[0], return_counts=True)
+                yield pa.RecordBatch.from_pydict(packed_by(grams >> np.uint64(32), buckets, {"grams": grams & np.uint64(0xFFFFFFFF), "n": np.minimum(n, NEXT_COUNT)}, {"grams": "<u4", "n": "u1"}))
+    return run
+
+
+def _often(table: pa.Table) -> pa.Table:
+    """The half hashes of a bucket that may belong to a continuation with NEXT_COUNT places. None of those is missed."""
+    table = table.combine_chunks()
+    grams, at = np.unique(utf8(table.column("grams"))[0].view("<u4"), return_inverse=True)
+    return pa.table({"gram": grams[np.bincount(at, utf8(table.column("n"))[0], len(grams)) >= NEXT_COUNT].astype(np.int64)})
+
+
+def _continued(depth: int, common, often):
+    """Counts of contexts with their next token in training texts, where all of it can be common."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                found = _continuations(batch.slice(k, 1), depth, common.value)
+                kept = _passes(often.value, found[0])
+                grams, context, shorter = (x[kept] for x in found)
+                grams, one, n = np.unique(grams, return_index=True, return_counts=True)
+                columns = (grams, context[one], shorter[one], n)
                 yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in columns], ["gram", "context", "shorter", "n"])
     return run
 
 
-def _wanted(shared):
-    """The sequences of each slice that can have an entry in the tree."""
+def _vocabulary(buckets: int):
+    """The distinct tokens of each slice with their training counts, packed by buckets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, keys, counts in zip(*(batch.column(c) for c in ("slice", "keys", "counts")), strict=True):
+                keys = keys.values.to_numpy().view(np.uint64)
+                sent = packed_by(keys, buckets, {"keys": keys, "n": counts.values.to_numpy()}, {"keys": "<u8", "n": "<i8"})
+                yield pa.RecordBatch.from_pydict({"slice": pa.repeat(number, len(sent["bucket"]))} | sent)
+    return run
+
+
+def _summed(table: pa.Table) -> pa.Table:
+    """The counts of a bucket's tokens over all slices, as an answer to each slice; and in a row of slice -1 its common
+    tokens, the sum of all counts and the number of tokens that have one."""
+    table = table.combine_chunks()
+    keys, at = utf8(table.column("keys"))
+    counts = utf8(table.column("n"))[0].view("<i8")
+    keys, place = np.unique(keys.view("<u8"), return_inverse=True)
+    total = np.zeros(len(keys), np.int64)
+    np.add.at(total, place, counts)
+    common = total >= NEXT_COUNT
+    one = lambda values: binary(values, np.array([0, len(values)]))
+    join = lambda rows, last: pa.concat_arrays([rows, last])
+    slices_ = table.column("slice").combine_chunks()
+    return pa.table({
+        "slice": join(slices_, pa.array([-1])), "bucket": join(table.column("bucket").combine_chunks(), pa.array([0])),
+        "n": join(binary(total[place], at // 8), one(total[common])), "keys": join(pa.nulls(len(slices_), pa.binary()), one(keys[common])),
+        "tokens": join(pa.nulls(len(slices_), pa.int64()), pa.array([int(counts.sum())])),
+        "known": join(pa.nulls(len(slices_), pa.int64()), pa.array([int((total > 0).sum())]))})
+
+
+def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(utf8(batch.column(c))[0].view("<i8")) for c in ("keys", "n")], ["gram", "n"])
+
+
+def _wanted(shared, buckets: int):
+    """The sequences of each slice that can have an entry in the tree, packed by buckets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1)
                 tokens, first = _tokens(row)
+                found = []
                 for depth in range(DEPTH + 1):
                     before, inside = contexts(tokens, first, depth)
                     grams = before[inside] * BASE + tokens[inside]
-                    grams = np.unique(grams[_passes(shared.value, grams)])
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), row.column("slice")[0].as_py())), pa.array(grams.view(np.int64))], ["slice", "gram"])
+                    found.append(np.unique(grams[_passes(shared.value, grams)]))
+                grams = np.unique(np.concatenate(found))
+                sent = packed_by(grams >> np.uint64(32), buckets, {"grams": grams}, {"grams": "<u8"})
+                yield pa.RecordBatch.from_pydict({"slice": pa.repeat(row.column("slice")[0], len(sent["bucket"]))} | sent)
     return run
 
 
+#: Entries of the tree for a slice, as packed numbers.
+ENTRIES = {"states": "<u8", "rest": "<f8", "edges": "<u8", "share": "<f4"}
+
+
+def _answers(wanted: pa.Table, tree: pa.Table) -> pa.Table:
+    """The entries of a bucket that each slice asked for."""
+    wanted, tree, out = wanted.combine_chunks(), tree.combine_chunks(), {}
+    grams, at = utf8(wanted.column("grams"))
+    grams = grams.view("<u8")
+    for name, value in (("states", "rest"), ("edges", "share")):
+        some = tree.filter(tree.column(value).is_valid())
+        known = some.column("gram").to_numpy().view(np.uint64)
+        order = np.argsort(known)
+        place = _find(known[order], grams)
+        hit = np.flatnonzero(place >= 0)
+        bounds = np.searchsorted(hit, at // 8)
+        out[name] = binary(grams[hit], bounds)
+        out[value] = binary(some.column(value).to_numpy()[order][place[hit]].astype(ENTRIES[value]), bounds)
+    return pa.table({"slice": wanted.column("slice")} | out)
+
+
 def _entries(column: pa.Array) -> tuple[np.ndarray, ...]:
-    """(states, rest, edges, share) of a slice, from its list of the tree's entries."""
+    """(states, rest, edges, share) of a slice, from its list of answers."""
     found, out = column.flatten(), []
-    for name in ("rest", "share"):
-        some = found.filter(found.field(name).is_valid())
-        grams = some.field("gram").to_numpy().view(np.uint64)
+    for name, value in (("states", "rest"), ("edges", "share")):
+        grams, values = (utf8(found.field(c))[0].view(ENTRIES[c]) for c in (name, value))
         order = np.argsort(grams)
-        out += [grams[order], some.field(name).to_numpy()[order]]
+        out += [grams[order], values[order].astype(np.float64)]
     return tuple(out)
 
 
@@ -141,19 +229,27 @@ def probabilities(base: np.ndarray, tokens: np.ndarray, first: np.ndarray, state
     return chance
 
 
-def grow(coded: DataFrame, words: DataFrame) -> DataFrame:
+def grow(coded: DataFrame, words: DataFrame, buckets: int) -> DataFrame:
     """(gram, rest, share): the tree's contexts with ``rest``, and their continuations with ``share``.
 
     ``words`` (gram, n, chance) has the common words. A context stays if its next tokens diverge from what the
     shorter contexts foretell by more than its continuations cost. All tables are distributed.
+
+    Most continuations are rare. Half hashes are counted first, which can only count too much, and what stays under
+    NEXT_COUNT even so is never shuffled in full.
     """
     last, entries, context = words, [], coded.sparkSession.sparkContext
     for depth in range(1, DEPTH + 1):
-        found = coded.select("learn", "first", "tokens", "keys").mapInArrow(_continued(depth, context.broadcast(_filter(last))), "gram long, context long, shorter long, n long")
+        texts, common = coded.select("learn", "first", "tokens", "keys"), context.broadcast(_filter(last))
+        counts = texts.mapInArrow(_counted(depth, common, buckets), "bucket long, grams binary, n binary").groupBy("bucket").applyInArrow(_often, "gram long")
+        often = context.broadcast(_filter(counts))
+        found = texts.mapInArrow(_continued(depth, common, often), "gram long, context long, shorter long, n long")
         found = found.groupBy("gram").agg(F.min("context").alias("context"), F.min("shorter").alias("shorter"), F.sum("n").alias("n")).where(F.col("n") >= NEXT_COUNT)
         found = found.join(last.where(F.col("n") >= CONTEXT_COUNT).select(F.col("gram").alias("context"), F.col("n").alias("seen")), "context")
         found = found.join(last.select(F.col("gram").alias("shorter"), F.col("chance").alias("before")), "shorter")
         found = stored(found.select("gram", "context", "n", "seen", "before", ((F.col("n") - DISCOUNT) / F.col("seen")).alias("share")), "continuations")
+        for filter_ in (common, often):
+            filter_.unpersist()
         rest = found.groupBy("context").agg((1 - F.sum("share")).alias("rest"))
         gain = F.sum(F.col("n") * F.log((F.col("share") + F.col("rest") * F.col("before")) / F.col("before")) - COST)
         unseen = (F.min("seen") - F.sum("n")) * F.log(F.greatest(F.min("rest"), F.lit(1e-12)))
@@ -179,25 +275,29 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    coded = stored(rows.mapInArrow(_coded, f"slice long, ids array<{kind}>, learn array<boolean>, first array<long>, tokens binary, keys array<long>, counts array<long>"), "coded")
-    words = coded.select("slice", F.posexplode(F.arrays_zip("keys", "counts")).alias("at", "word")).select("slice", "at", "word.keys", "word.counts")
-    same = Window.partitionBy("keys")
-    words = stored(words.select("slice", "at", "keys", F.sum("counts").over(same).alias("n"), "counts", (F.min("slice").over(same) == F.col("slice")).alias("one")), "words")
-    n, distinct = words.agg(F.sum("counts"), F.count_if(F.col("one") & (F.col("n") > 0))).first()
-    n, total = n or 0, float((n or 0) + distinct + 1)
-    common = words.where(F.col("one") & (F.col("n") >= NEXT_COUNT))
-    tree = grow(coded, common.select(F.col("keys").alias("gram"), "n", ((F.col("n") + 1) / F.lit(total)).alias("chance")))
-    wanted = coded.select("slice", "first", "tokens", "keys").mapInArrow(_wanted(docs.sparkSession.sparkContext.broadcast(_filter(tree))), "slice long, gram long")
-    entries = wanted.join(tree, "gram").groupBy("slice").agg(F.collect_list(F.struct("gram", "rest", "share")).alias("entries"))
+    coded = stored(rows.mapInArrow(_coded, f"slice long, ids array<{kind}>, learn array<boolean>, first array<long>, tokens binary, keys array<long>, counts array<long>"), "coded", "zstd")
+    buckets = 1 + coded.agg(F.sum(F.octet_length("tokens"))).first()[0] // 4 // BUCKET_TOKENS if coded.head(1) else 1
+    words = coded.select("slice", "keys", "counts").mapInArrow(_vocabulary(buckets), "slice long, bucket long, keys binary, n binary")
+    words = stored(words.groupBy("bucket").applyInArrow(_summed, "slice long, bucket long, n binary, keys binary, tokens long, known long"), "words")
+    n, distinct = (x or 0 for x in words.agg(F.sum("tokens"), F.sum("known")).first())
+    total = float(n + distinct + 1)
+    common = words.where("slice = -1").select("keys", "n").mapInArrow(_common, "gram long, n long")
+    tree = grow(coded, common.select("gram", "n", ((F.col("n") + 1) / F.lit(total)).alias("chance")), buckets)
+    wanted = coded.select("slice", "first", "tokens", "keys").mapInArrow(
+        _wanted(docs.sparkSession.sparkContext.broadcast(_filter(tree)), buckets), "slice long, bucket long, grams binary")
+    dealt = tree.withColumn("bucket", F.shiftrightunsigned("gram", 32) % buckets)
+    entries = wanted.groupBy("bucket").cogroup(dealt.groupBy("bucket")).applyInArrow(_answers, f"slice long, {', '.join(f'{c} binary' for c in ENTRIES)}")
+    entries = entries.groupBy("slice").agg(F.collect_list(F.struct(*ENTRIES)).alias("entries"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1)
                 tokens, first = _tokens(row)
-                found = row.column("n")[0].values
-                count = np.zeros(len(row.column("keys")[0].values), np.int64)
-                count[found.field("at").to_numpy()] = found.field("n").to_numpy()
+                found, keys = row.column("n")[0].values, row.column("keys")[0].values.to_numpy().view(np.uint64)
+                found = found.take(pa.array(np.argsort(found.field("bucket").to_numpy())))
+                count = np.empty(len(keys), np.int64)
+                count[np.argsort(keys % np.uint64(buckets), kind="stable")] = utf8(found.field("n"))[0].view("<i8")
                 count = count[np.frombuffer(row.column("tokens")[0].as_buffer(), "<u4")]
                 base = (count + 1) / total
                 chance = probabilities(base, tokens, first, *_entries(row.column("entries")))
@@ -207,6 +307,6 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                     pa.array(np.full(len(first) - 1, n, np.int64)), pa.array(sums[1]), pa.array(sums[2])],
                     ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    counts = words.groupBy("slice").agg(F.collect_list(F.struct("at", "n")).alias("n"))
+    counts = words.where("slice >= 0").groupBy("slice").agg(F.collect_list(F.struct("bucket", "n")).alias("n"))
     return coded.select("slice", "ids", "first", "tokens", "keys").join(counts, "slice").join(entries, "slice", "left").mapInArrow(
         scored, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumnRenamed("id", id_col)
