@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from topline.config import RESTATEMENT_WINDOWS
-from topline.operators import freshness, merge, periods, quality, ranking, reports, rollups, run_log, sellers
+from topline.operators import freshness, merge, periods, publishers, quality, ranking, reports, rollups, run_log, sellers
 from topline.plans.weekly_report import publish_weekly_top
 from topline.session import scratch_dir
 from topline.sources.tables import Tables
@@ -336,3 +336,15 @@ def weekly_top_report(spark: SparkSession, root: str) -> DataFrame:
     """Publish the weekly report to a folder of its own and return its rows."""
     t = Tables(spark, root)
     return publish_weekly_top(t, t.publisher_perf, scratch_dir(spark, "weekly_top_report"), RUN_DATE)
+
+
+def unbacked_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Publisher pay that no sale or click of the same month backs."""
+    t = Tables(spark, root)
+    return publishers.unbacked_spend(t.publisher_earnings, t.txn_fact, t.click_fact)
+
+
+def publisher_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the publishers won in a month still sell in each later one, per market."""
+    t = Tables(spark, root)
+    return publishers.publisher_retention(t.txn_fact, t.market_programs)
