@@ -86,8 +86,8 @@ def test_similar_lines(docs, by_id):
 
 
 def test_line_stage_keeps_documents_without_id(spark):
-    rows = [(1, "a line of some words", "en", "s", 20), (2, "a line of some words", "en", "s", 20), (None, "another text", "en", "s", 12)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    rows = [(1, "a line of some words", "en", "s", 20, "u", 7), (2, "a line of some words", "en", "s", 20, "v", 8), (None, "another text", "en", "s", 12, None, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, url string, n_lines int")
     got = corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()
     assert {tuple(r) for r in got} == {rows[0], rows[2]}
 
