@@ -32,9 +32,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Documents without an id have no place in the order of documents and pass as they are.
     """
-    lines = dedup_lines(docs, carry=("lang", "source"))
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    lines = dedup_lines(docs.select("doc_id", "text", F.struct(F.lit(None).cast("int").alias("_"), *others).alias("_others")), carry=("_others",))
     lines = lines.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    lines = lines.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    kept = {"n_chars": F.length("text").cast("long").alias("n_chars")} | {c: F.col(f"_others.`{c}`") for c in others}
+    lines = lines.select(*(kept.get(c, F.col(c)) for c in docs.columns))
     return lines.unionByName(docs.where(F.col("doc_id").isNull()))
 
 
