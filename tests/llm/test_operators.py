@@ -106,12 +106,21 @@ def test_repeats(docs, by_id, monkeypatch):
         assert {r.doc_id: tuple(r)[1:5] for r in repeats.remove_repeats(docs).collect()} == want
 
 
+def test_repeats_in_rows_that_share_an_id(spark):
+    """Invented texts: id 2 has two texts and a repeated row, and one row has no id."""
+    phrase, own = "".join(map(chr, range(40, 100))), "".join(map(chr, range(60, 126)))
+    rows = [(1, phrase), (2, "x" + phrase), (2, own), (2, own), (2, own + "yz"), (3, own), (3, None), (4, ""), (None, phrase)]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r)[:4] for r in got) == [
+        (1, 60, 0, 0), (2, 61, 60, 1), (2, 66, 0, 0), (2, 66, 0, 0), (2, 68, 0, 0), (3, 0, 0, 0), (3, 66, 66, 1), (4, 0, 0, 0)]
+
+
 def test_a_phrase_in_every_document_spreads_over_buckets(spark, monkeypatch):
     """Invented documents with the same 49 bytes amid different text."""
     rng = random.Random(5)
     own = lambda: "".join(rng.choices("abcdefghijklmnop", k=60))
     phrase = own()[:49]
-    texts = spark.createDataFrame([(k, own() + phrase + own()) for k in range(1000)], "doc long, text string").repartition(4)
+    texts = spark.createDataFrame([(k, own() + phrase + own()) for k in range(1000)], "doc long, text string").withColumn("print", F.lit(0).cast("long")).repartition(4)
     monkeypatch.setattr(repeats, "BUCKET", 100)
     sizes = [r["count"] for r in repeats.shared_pieces(texts).groupBy("bucket").count().collect()]
     assert sum(sizes) > 10_000 and max(sizes) < 300

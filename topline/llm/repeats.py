@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topline.llm.arrays import Words, mix, slices, utf8
-from topline.llm.fm_index import suffix_order
 from topline.llm.storage import stored
 
 #: Length of a repeat in bytes, length of an anchor, and anchors to choose from in each window.
@@ -19,6 +18,10 @@ LENGTH, GRAM = 50, 16
 CHOICE = LENGTH - GRAM + 1
 #: Window starts that are looked at together, stretches that one task sorts, and single windows cut out together.
 BLOCK, BUCKET, WINDOWS = 1 << 20, 100_000, 50_000
+#: The place of the anchor in a window that is compared as a whole.
+ALONE = 255
+
+_STEP, _BITS = np.uint64(0xD1342543DE82EF95), np.arange(0, 64, 8, dtype=np.uint64)
 
 
 def _anchor(low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -57,11 +60,12 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each stretch. An anchor that several documents of a batch share leaves under its own key once,
     with the number of its stretches there."""
     for batch in batches:
-        held, docs = [], []
+        held, docs, prints = [], [], []
         for part in slices(iter([batch])):
             key, text, start, shape = anchors(*utf8(part.column("text")))
             held.append((key, start << 16 | shape))
             docs.append(part.column("doc").to_numpy()[text])
+            prints.append(part.column("print").to_numpy()[text])
         if not held:
             continue
         key, at = (np.concatenate(x) for x in zip(*held, strict=True))
@@ -74,7 +78,8 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again &= shared[group]
         many = np.where(shared[group], np.where(again, 0, np.bincount(group)[group]), 1)
         key[again] = mix(key[again] + np.flatnonzero(again).astype(np.uint64))
-        yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc), pa.array(at), pa.array(shared[group]), pa.array(many)], ["key", "doc", "at", "shared", "many"])
+        yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc), pa.array(np.concatenate(prints)), pa.array(at), pa.array(shared[group]), pa.array(many)],
+                                         ["key", "doc", "print", "at", "shared", "many"])
 
 
 def _first_of_equals(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -98,12 +103,17 @@ def _hashes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return whole.hashes(lower=False)
 
 
-def _pieces(bucket: np.ndarray, doc: np.ndarray, start: np.ndarray, gram: np.ndarray, mine: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+def _pieces(bucket: np.ndarray, doc: np.ndarray, print_: np.ndarray, at: np.ndarray, mine: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
     """A row for each piece, with its bytes where ``mine`` holds."""
     strings = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
     strings = pa.compute.if_else(pa.array(mine), strings, pa.scalar(None, pa.binary()))
-    return pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int64)), pa.array(doc), pa.array(start), pa.array(np.diff(bounds)), pa.array(gram.view(np.int64)), strings],
-                                      ["bucket", "doc", "start", "size", "gram", "piece"])
+    return pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int64)), pa.array(doc), pa.array(print_), pa.array(at), strings], ["bucket", "doc", "print", "at", "piece"])
+
+
+def _grams(data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The hashes of the anchors at some positions."""
+    gram = _stretches(data, start, np.full(len(start), GRAM))[0].view("<u8")
+    return _anchor(gram[::2], gram[1::2])
 
 
 def _cut_out(buckets: int, crowded: np.ndarray):
@@ -114,21 +124,22 @@ def _cut_out(buckets: int, crowded: np.ndarray):
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
+            _, once = np.unique(np.rec.fromarrays([batch.column("doc").to_numpy(), batch.column("print").to_numpy()]), return_index=True)
+            batch = batch.take(pa.array(np.sort(once)))
             data, offsets = utf8(batch.column("text"))
             lists = batch.column("at")
             many = np.diff(lists.offsets.to_numpy())
             at, text = lists.flatten().to_numpy(), np.repeat(np.arange(len(many)), many)
             start, size, place = at >> 16, at >> 8 & 255, at & 255
-            doc = batch.column("doc").to_numpy()[text]
+            doc, print_ = batch.column("doc").to_numpy()[text], batch.column("print").to_numpy()[text]
             piece, bounds = _stretches(data, start + offsets[text], size)
             hashes = _hashes(piece, bounds)
             mine = _first_of_equals(hashes, doc) == doc
-            gram = _stretches(piece, bounds[:-1] + place, np.full(len(place), GRAM))[0].view("<u8")
-            gram = _anchor(gram[::2], gram[1::2])
+            gram = _grams(piece, bounds[:-1] + place)
             apart = mine & np.isin(gram, crowded)
             rest = np.flatnonzero(~apart)
             bucket = np.where(mine, gram, hashes + text.astype(np.uint64)) % np.uint64(buckets)
-            yield _pieces(bucket[rest], doc[rest], start[rest], gram[rest], mine[rest], *_stretches(piece, bounds[rest], size[rest]))
+            yield _pieces(bucket[rest], doc[rest], print_[rest], at[rest], mine[rest], *_stretches(piece, bounds[rest], size[rest]))
 
             apart = np.flatnonzero(apart)
             for low in range(0, len(apart), WINDOWS // CHOICE):
@@ -140,10 +151,39 @@ def _cut_out(buckets: int, crowded: np.ndarray):
                 hashes = _hashes(window, edges)
                 first = _first_of_equals(hashes, doc[own]) == doc[own]
                 bucket = np.where(first, hashes, hashes + own.astype(np.uint64)) % np.uint64(buckets)
-                yield _pieces(bucket, doc[own], start[own] + shift, hashes, first, window, edges)
+                yield _pieces(bucket, doc[own], print_[own], start[own] + shift << 16 | LENGTH << 8 | ALONE, first, window, edges)
     return run
 
 
+def _suffix_array(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """(positions, bytes up to the end of their text) of suffixes in lexicographic order.
+
+    Only suffixes whose first ``length`` bytes another one shares are sorted: no other starts a repeat.
+    """
+    many = np.maximum(np.diff(bounds) - length + 1, 0)
+    start = np.arange(many.sum()) + np.repeat(bounds[:-1] - np.cumsum(many) + many, many)
+    room = np.repeat(bounds[1:], many) - start
+    power = np.full(len(data) + 1, _STEP, np.uint64)
+    back = np.full(len(data) + 1, pow(int(_STEP), -1, 1 << 64), np.uint64)
+    power[0] = back[0] = 1
+    power, back = np.multiply.accumulate(power), np.multiply.accumulate(back)
+    upto = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(data) * power[:-1], dtype=np.uint64)))
+    head = (upto[start + length] - upto[start]) * back[start]
+    order = np.argsort(head)
+    same = np.concatenate(([False], head[order][1:] == head[order][:-1], [False])) if len(head) else np.zeros(1, bool)
+    some = order[same[1:] | same[:-1]]
+    start, room = start[some], room[some]
+
+    eight = np.ndarray(len(data) + 1, ">u8", np.concatenate((data, np.zeros(8, np.uint8))).data, strides=(1,))
+    keys = [room]
+    for k in reversed(range(0, int(room.max(initial=0)), 8)):
+        past = np.clip(8 - (room - k), 0, 8)
+        word = eight[np.minimum(start + k, len(data))].astype(np.uint64)
+        keys.append(np.where(past < 8, word >> _BITS[past % 8] << _BITS[past % 8], 0))
+    order = np.lexsort(keys)
+    return start[order], room[order]
+
+
 def maximal_repeats(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
     """(size, positions) of each string of ``length`` bytes or more that repeats and can't be made longer.
 
@@ -151,52 +191,45 @@ def maximal_repeats(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterat
     shared length: each interval that closes is a repeat with all its places. It is maximal on the right by
     construction, and on the left if different bytes (or the start of a text) stand before its places.
     """
-    text = np.insert(data.astype(np.int64) + len(bounds), bounds[1:], np.arange(len(bounds) - 1))
-    ends = bounds[1:] + np.arange(len(bounds) - 1)
-    packed = np.zeros(len(text), np.int64)
-    symbols = np.concatenate((np.where(text < len(bounds) - 1, 0, text - len(bounds) + 1), np.zeros(6, np.int64)))
-    for k in range(7):
-        packed = packed << 9 | symbols[k:k + len(text)]
-    order = suffix_order(packed, 7, int(np.diff(bounds).max(initial=0)) + 1)
-    room = ends[np.searchsorted(ends, order)] - order
-    order, room = order[room >= length], room[room >= length]
+    order, room = _suffix_array(data, bounds, length)
     if len(order) < 2:
         return
     shared = np.zeros(len(order) + 1, np.int64)
     left, limit = np.arange(len(order) - 1), np.minimum(room[1:], room[:-1])
     for k in range(int(limit.max())):
         left = left[(limit[left] > k)]
-        left = left[text[order[left] + k] == text[order[left + 1] + k]]
+        left = left[data[order[left] + k] == data[order[left + 1] + k]]
         shared[left + 1] += 1
-    before = np.where(np.isin(order, np.concatenate(([0], ends + 1))), -1 - np.arange(len(order)), text[order - 1])
-    places = order - np.searchsorted(ends, order)
+    before = np.where(np.isin(order, bounds[:-1]), -1 - np.arange(len(order)), data[order - 1])
     stack: list[tuple[int, int]] = []
     for k in np.flatnonzero((shared >= length) | (np.concatenate(([0], shared[:-1])) >= length)).tolist():
         low, now = k - 1, int(shared[k])
         while stack and stack[-1][0] > now:
             size, low = stack.pop()
             if (before[low:k] != before[low]).any():
-                yield size, places[low:k]
+                yield size, order[low:k]
         if now >= length and (not stack or stack[-1][0] < now):
             stack.append((now, low))
 
 
 def _mark(table: pa.Table) -> pa.Table:
-    """The parts of a bucket's stretches that a smaller document has: (doc, start, end)."""
+    """The parts of a bucket's stretches that a smaller document has: (doc, print, start, end)."""
     table = table.combine_chunks()
-    doc, start, size, gram = (table.column(c).to_numpy() for c in ("doc", "start", "size", "gram"))
+    doc, print_, at = (table.column(c).to_numpy() for c in ("doc", "print", "at"))
+    start, size, place = at >> 16, at >> 8 & 255, at & 255
     known = table.column("piece").is_null().to_numpy()
-    marks = [np.stack([doc[known], start[known], start[known] + size[known]])]
-    doc, start, size = doc[~known], start[~known], size[~known]
+    marks = [np.stack([doc[known], print_[known], start[known], start[known] + size[known]])]
+    doc, print_, start, size, place = (x[~known] for x in (doc, print_, start, size, place))
     data, bounds = utf8(table.column("piece").filter(pa.array(~known)))
     if len(doc):
         hashes = _hashes(data, bounds)
         least = _first_of_equals(hashes, doc)
         later = doc > least
-        marks.append(np.stack([doc[later], start[later], start[later] + size[later]]))
+        marks.append(np.stack([doc[later], print_[later], start[later], start[later] + size[later]]))
         _, one, same = np.unique(hashes, return_index=True, return_inverse=True)
         # An anchor with a single kind of stretch around it is settled; only the others are sorted.
-        _, anchor, kinds = np.unique(gram[~known][one], return_inverse=True, return_counts=True)
+        gram = np.where(place[one] == ALONE, hashes[one], _grams(data, bounds[one] + np.where(place[one] == ALONE, 0, place[one])))
+        _, anchor, kinds = np.unique(gram, return_inverse=True, return_counts=True)
         open_ = np.flatnonzero(kinds[anchor] > 1)
         number = np.full(len(one), -1)
         number[open_] = np.arange(len(open_))
@@ -209,9 +242,8 @@ def _mark(table: pa.Table) -> pa.Table:
             hit = owner[kind] > owner[kind].min()
             for k, offset in zip(kind[hit].tolist(), (places - at[kind])[hit].tolist(), strict=True):
                 mine = rows[np.searchsorted(sorted_same, k):np.searchsorted(sorted_same, k, side="right")]
-                marks.append(np.stack([doc[mine], start[mine] + offset, start[mine] + offset + length]))
-    doc, start, end = np.concatenate(marks, axis=1)
-    return pa.table({"doc": doc, "start": start, "end": end})
+                marks.append(np.stack([doc[mine], print_[mine], start[mine] + offset, start[mine] + offset + length]))
+    return pa.table(dict(zip(("doc", "print", "start", "end"), np.concatenate(marks, axis=1), strict=True)))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,38 +264,47 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc"), *columns], ["doc", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(doc, print, text). The fingerprint tells texts of one id apart; it is 0 everywhere if no id has two texts."""
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"))
+    own = F.xxhash64("text")
+    clash = texts.groupBy("doc").agg(F.min(own).alias("low"), F.max(own).alias("high")).where("low < high")
+    return texts.select("doc", (F.lit(0).cast("long") if clash.isEmpty() else own).alias("print"), "text")
+
+
 def shared_pieces(texts: DataFrame) -> DataFrame:
-    """(bucket, doc, start, size, gram, piece): what documents may share, dealt so that equal windows meet in a bucket.
+    """(bucket, doc, print, at, piece): what documents may share, dealt so that equal windows meet in a bucket.
 
     A bucket holds about BUCKET pieces, also where one anchor has many more stretches than that.
     """
-    found = texts.mapInArrow(_find, "key long, doc long, at long, shared boolean, many long")
+    found = texts.mapInArrow(_find, "key long, doc long, print long, at long, shared boolean, many long")
     same = Window.partitionBy("key")
-    found = found.select("doc", "at", (F.col("shared") | (F.min("doc").over(same) < F.max("doc").over(same))).alias("shared"),
+    found = found.select("doc", "print", "at", (F.col("shared") | (F.min("doc").over(same) < F.max("doc").over(same))).alias("shared"),
                          F.struct("key", F.sum("many").over(same).alias("many")).alias("anchor")).where("shared")
-    found = stored(found.groupBy("doc").agg(F.collect_list("at").alias("at"), F.collect_list(F.when(F.col("anchor.many") > BUCKET, F.col("anchor"))).alias("crowded")), "stretches")
+    found = stored(found.groupBy("doc", "print").agg(F.sort_array(F.collect_set("at")).alias("at"),
+                                                     F.collect_set(F.when(F.col("anchor.many") > BUCKET, F.col("anchor"))).alias("crowded")), "stretches")
     crowded = found.select(F.explode("crowded").alias("anchor")).select("anchor.*").distinct().collect()
     windows = CHOICE * sum(r.many for r in crowded)
     buckets = 1 + ((found.agg(F.sum(F.size("at"))).first()[0] or 0) + windows) // BUCKET
     cut = _cut_out(buckets, np.array([r.key for r in crowded], np.int64).view(np.uint64))
-    return texts.join(found.select("doc", "at"), "doc").select("doc", "text", "at").mapInArrow(cut, "bucket long, doc long, start long, size long, gram long, piece binary")
+    return texts.join(found.select("doc", "print", "at"), ["doc", "print"]).mapInArrow(cut, "bucket long, doc long, print long, at long, piece binary")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_bytes, n_removed, n_spans, kept_sha256, kept) for every document with an id.
+    """(id, n_bytes, n_removed, n_spans, kept_sha256, kept) for every document with an id, a whole number.
 
     Texts are UTF-8 bytes. A byte goes if it lies in a string of 50 bytes that also starts in a document with a
     smaller id; all texts are judged as they came. ``n_spans`` counts the stretches removed, and ``kept`` holds the
     rest. A null text counts as an empty one, and texts under 50 bytes stay whole. Rows without an id are left
-    out; rows that share an id must share the text too.
+    out. Rows that share an id each have a result, and take nothing from one another.
 
     Every window of 50 bytes chooses an anchor by its content alone. Only stretches whose anchor occurs in several
     documents are sorted, by anchor, so equal windows always meet. An anchor with too many stretches for one task
     has its windows compared one by one instead, spread by their content. Copies are settled before that, within a batch
     and then within a task, so a text with many copies is sorted once.
     """
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    marks = shared_pieces(texts).groupBy("bucket").applyInArrow(_mark, "doc long, start long, end long")
-    marks = marks.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("marks"))
-    return texts.join(marks, "doc", "left").select("doc", "text", "marks").mapInArrow(
+    texts = _texts(docs, id_col, text_col)
+    marks = shared_pieces(texts).groupBy("bucket").applyInArrow(_mark, "doc long, print long, start long, end long")
+    marks = marks.groupBy("doc", "print").agg(F.collect_list(F.struct("start", "end")).alias("marks"))
+    return texts.join(marks, ["doc", "print"], "left").select("doc", "text", "marks").mapInArrow(
         _remove, "doc long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary").withColumnRenamed("doc", id_col)
