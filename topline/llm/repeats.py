@@ -20,6 +20,8 @@ CHOICE = LENGTH - GRAM + 1
 BLOCK, BUCKET, WINDOWS = 1 << 20, 100_000, 50_000
 #: The place of the anchor in a window that is compared as a whole.
 ALONE = 255
+#: The bits of an anchor's hash by which documents are found to share it.
+KEY = np.uint64((1 << 48) - 1)
 
 _STEP, _BITS = np.uint64(0xD1342543DE82EF95), np.arange(0, 64, 8, dtype=np.uint64)
 
@@ -58,7 +60,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each stretch. An anchor that several documents of a batch share leaves under its own key once,
-    with the number of its stretches there."""
+    with the number of its stretches there. ``tag`` holds 48 bits of the anchor's hash, then size and place: these
+    rows are many, and the fewer of their bytes are random, the better they compress."""
     for batch in batches:
         held, docs, prints = [], [], []
         for part in slices(iter([batch])):
@@ -78,8 +81,9 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again &= shared[group]
         many = np.where(shared[group], np.where(again, 0, np.bincount(group)[group]), 1)
         key[again] = mix(key[again] + np.flatnonzero(again).astype(np.uint64))
-        yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc), pa.array(np.concatenate(prints)), pa.array(at), pa.array(shared[group]), pa.array(many)],
-                                         ["key", "doc", "print", "at", "shared", "many"])
+        named = {"tag": (key << np.uint64(16) | (at & 0xFFFF).astype(np.uint64)).view(np.int64), "start": at >> 16, "doc": doc, "print": np.concatenate(prints),
+                 "shared": shared[group], "many": many}
+        yield pa.RecordBatch.from_pydict({c: pa.array(x) for c, x in named.items()})
 
 
 def _first_of_equals(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -136,7 +140,7 @@ def _cut_out(buckets: int, crowded: np.ndarray):
             hashes = _hashes(piece, bounds)
             mine = _first_of_equals(hashes, doc) == doc
             gram = _grams(piece, bounds[:-1] + place)
-            apart = mine & np.isin(gram, crowded)
+            apart = mine & np.isin(gram & KEY, crowded)
             rest = np.flatnonzero(~apart)
             bucket = np.where(mine, gram, hashes + text.astype(np.uint64)) % np.uint64(buckets)
             yield _pieces(bucket[rest], doc[rest], print_[rest], at[rest], mine[rest], *_stretches(piece, bounds[rest], size[rest]))
@@ -277,7 +281,9 @@ def shared_pieces(texts: DataFrame) -> DataFrame:
 
     A bucket holds about BUCKET pieces, also where one anchor has many more stretches than that.
     """
-    found = texts.mapInArrow(_find, "key long, doc long, print long, at long, shared boolean, many long")
+    key = F.shiftrightunsigned("tag", 16)
+    found = texts.mapInArrow(_find, "tag long, start long, doc long, print long, shared boolean, many long").repartition(key)
+    found = found.select("doc", "print", F.shiftleft("start", 16).bitwiseOR(F.col("tag").bitwiseAND(0xFFFF)).alias("at"), key.alias("key"), "shared", "many")
     same = Window.partitionBy("key")
     found = found.select("doc", "print", "at", (F.col("shared") | (F.min("doc").over(same) < F.max("doc").over(same))).alias("shared"),
                          F.struct("key", F.sum("many").over(same).alias("many")).alias("anchor")).where("shared")
