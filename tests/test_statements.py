@@ -26,7 +26,8 @@ def test_query_matches_statement(spark, sf001, duck_sf001, name):
                                   "merge_clicks_spend", "publisher_ranking", "market_report", "restatement_delta",
                                   "dimension_duplicates", "duplicate_transaction_lines", "overlapping_segments",
                                   "restatement_gaps", "first_report_accuracy", "b2c_reason_mix",
-                                  "publisher_label_changes", "monthly_reconciliation", "unbacked_spend", "publisher_retention"])
+                                  "publisher_label_changes", "monthly_reconciliation", "unbacked_spend", "publisher_retention",
+                                  "final_igmb_estimate", "market_change_drivers", "top_list_audit"])
 def test_query_matches_statement_on_dirty_copy(spark, odd_dir, name):
     if not os.path.isdir(odd_dir):
         pytest.skip("no dirty copy of the tables")

@@ -207,3 +207,25 @@ def label_changes(perf: DataFrame, accounts: DataFrame, model_log: DataFrame, ca
             .select("qtr_id", "program_id", "publisher_id", "company_name", F.col("prior.bm").alias("prior_bm"),
                     F.col("prior.sub_bm").alias("prior_sub_bm"), "bm", "sub_bm", F.col("prior.igmb").alias("prior_igmb"),
                     "igmb", F.col("prior.rk").alias("prior_rk"), "rk"))
+
+
+def top_list_audit(perf: DataFrame, accounts: DataFrame, models: DataFrame, calendar: DataFrame, markets: DataFrame,
+                   as_of: _dt.date, lookback: int = LOOKBACK_DAYS, n: int = TOP_N) -> DataFrame:
+    """The published leaders of each market against the order by true sales.
+
+    Repeated account or label rows multiply a publisher's published total or list it twice. ``undue`` publishers are
+    listed only for that, ``missed`` ones were pushed out, and ``kept`` ones belong there.
+    """
+    prev = previous_quarter_of(perf, calendar, as_of, lookback).select("qtr_id")
+    totals = publisher_totals(_rows_of(perf, quarter_dates(calendar, prev)), [])
+    bare = totals.withColumns({c: F.lit(None).cast("string") for c in LABELS})
+    true = market_report(bare, markets, n=None).select("market", "publisher_id", F.col("igmb").alias("true_igmb"), F.col("rk").alias("true_rk"))
+    published = market_report(publisher_quarter_totals(perf, accounts, models, calendar, as_of, lookback), markets, n)
+    listed = published.groupBy(F.col("market").alias("_market"), F.col("publisher_id").alias("_publisher_id")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("igmb").cast(MONEY_TOTAL).alias("reported_igmb"), F.min("rk").alias("reported_rk"))
+    same = F.col("market").eqNullSafe(F.col("_market")) & (F.col("publisher_id") == F.col("_publisher_id"))
+    leads = F.col("true_rk") <= n
+    status = F.when(leads & F.col("rows").isNotNull(), "kept").when(leads, "missed").otherwise("undue")
+    return true.join(F.broadcast(listed), same, "left").where(leads | F.col("rows").isNotNull()).select(  # n rows a market at most
+        "market", F.col("publisher_id").cast("bigint").alias("publisher_id"), status.alias("status"), "true_igmb", "true_rk",
+        F.coalesce("rows", F.lit(0)).alias("reported_rows"), "reported_igmb", "reported_rk")

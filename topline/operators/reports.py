@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topline.config import RESTATEMENT_WINDOWS, UNATTRIBUTED_PUBLISHER
@@ -148,3 +148,31 @@ def distinct_sellers_approx(txn: DataFrame, calendar: DataFrame, lg_k: int = 13)
         F.hll_sketch_estimate(F.hll_sketch_agg("seller_id", lg_k)).cast("bigint").alias("sellers"),
         F.count(F.lit(1)).cast("bigint").alias("lines"),
     )
+
+
+def market_change_drivers(perf: DataFrame, calendar: DataFrame, markets: DataFrame,
+                          unattributed: int = UNATTRIBUTED_PUBLISHER) -> DataFrame:
+    """Each market's change in iGMB from one retail week to the next, by what its publishers did.
+
+    Every weekly sum counts as the later week and, seven days on, as the earlier one, so both weeks meet in one
+    aggregation without a self-join. Weeks that a market lacks have no comparison.
+    """
+    pairs = F.broadcast(markets.select("market", "program_id").distinct())
+    publisher = F.when(F.col("publisher_id") != unattributed, F.col("publisher_id")).alias("publisher_id")
+    weekly = publisher_weekly(perf, calendar).where(F.col("week_beg_dt").isNotNull()).join(pairs, "program_id").groupBy(
+        "market", "week_beg_dt", publisher).agg(F.coalesce(F.sum("igmb"), F.lit(0)).alias("igmb"))
+    shifted = F.date_add("week_beg_dt", 7).alias("week_beg_dt")
+    both = weekly.withColumnRenamed("igmb", "after").unionByName(
+        weekly.select("market", shifted, "publisher_id", F.col("igmb").alias("before")), allowMissingColumns=True)
+    moved = both.groupBy("market", "week_beg_dt", "publisher_id").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+    driver = (F.when(F.col("publisher_id").isNull(), "unattributed").when(F.col("before").isNull(), "started").when(F.col("after").isNull(), "stopped")
+              .when(F.col("after") > F.col("before"), "grown").when(F.col("after") < F.col("before"), "shrunk").otherwise("steady"))
+    change = F.abs(F.coalesce("after", F.lit(0)) - F.coalesce("before", F.lit(0)))
+    found = moved.groupBy("market", "week_beg_dt", driver.alias("driver")).agg(
+        F.count("publisher_id").alias("publishers"),
+        F.coalesce(F.sum("before"), F.lit(0)).cast(MONEY_SUM).alias("igmb_before"), F.coalesce(F.sum("after"), F.lit(0)).cast(MONEY_SUM).alias("igmb_after"),
+        F.max_by("publisher_id", F.struct(change, -F.col("publisher_id"))).cast("bigint").alias("top_publisher_id"),
+        F.count("before").alias("_before"), F.count("after").alias("_after"))
+    week = Window.partitionBy("market", "week_beg_dt")  # six rows at most
+    found = found.withColumns({"_before": F.sum("_before").over(week), "_after": F.sum("_after").over(week)})
+    return found.where("_before > 0 AND _after > 0").drop("_before", "_after")

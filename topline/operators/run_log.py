@@ -80,3 +80,37 @@ def first_report_accuracy(txn: DataFrame, runs: DataFrame, calendar: DataFrame)
         F.coalesce(F.sum("igmb"), F.lit(0)).cast(MONEY_SUM).alias("final_igmb"))
     share = F.when(F.col("final_igmb") != 0, F.col("first_igmb").cast("double") / F.col("final_igmb").cast("double"))
     return sums.withColumn("first_share", share)
+
+
+def final_igmb_estimate(txn: DataFrame, runs: DataFrame, calendar: DataFrame, settled: int = 120) -> DataFrame:
+    """The final affiliate iGMB of each week and programme, foretold on the day of its first report.
+
+    Weeks that ended more than ``settled`` days before that report show how much first figures grow: what had arrived
+    of them when the report began, over what their own first reports held. Later rows never change an estimate.
+
+    Each sale is summed under the first report that could see it, so the facts are read once and shrink to a few rows
+    per week and programme before those meet the reports that build on them.
+    """
+    reports = first_reports(runs, calendar)
+    later = reports.select(F.col("run_dt").alias("later_dt"), F.col("started_ts").alias("later_ts")).distinct()
+    settled_by = F.date_add("week_beg_dt", 6 + settled) < F.col("later_dt")
+    weeks = reports.join(F.broadcast(later), settled_by, "left").groupBy(*reports.columns).agg(
+        F.sort_array(F.collect_list(F.when(F.col("later_ts").isNotNull(), F.struct("later_ts", "later_dt")))).alias("later"))
+    days = calendar.select(F.col("cal_dt").alias("dt"), F.col("retail_week_beg_dt").alias("week_beg_dt")).join(F.broadcast(weeks), "week_beg_dt")
+
+    rows = affiliate_rows(txn, windows=None).join(F.broadcast(days), "dt")
+    starts = F.col("later.later_ts")
+    seen = F.when(F.col("load_ts") < F.get(starts, F.lit(0)), F.get(starts, F.lit(0))).otherwise(F.array_min(F.filter(starts, lambda ts: ts > F.col("load_ts"))))
+    key = ["week_beg_dt", "program_id", "run_dt", "started_ts"]
+    sums = rows.groupBy(*key, seen.alias("seen_ts")).agg(
+        F.sum(F.when(F.col("load_ts") < F.col("started_ts"), F.col("igmb"))).alias("first"), F.sum("igmb").alias("igmb"))
+
+    known = sums.join(F.broadcast(weeks.select("week_beg_dt", "later")), "week_beg_dt").select("program_id", "seen_ts", "first", "igmb", F.explode("later").alias("by"))
+    arrived = F.sum(F.when(F.col("seen_ts") <= F.col("by.later_ts"), F.col("igmb")))
+    base = known.groupBy(F.col("program_id").alias("_program"), F.col("by.later_dt").alias("_run_dt"), F.col("by.later_ts").alias("_ts")).agg(
+        F.when(F.sum("first") != 0, F.coalesce(arrived, F.lit(0)).cast("double") / F.sum("first").cast("double")).alias("growth"))
+    reported = sums.groupBy(*key).agg(F.coalesce(F.sum("first"), F.lit(0)).cast(MONEY_SUM).alias("first_igmb"),
+                                      F.coalesce(F.sum("igmb"), F.lit(0)).cast(MONEY_SUM).alias("final_igmb"))
+    same = F.col("program_id").eqNullSafe(F.col("_program")) & (F.col("run_dt") == F.col("_run_dt")) & (F.col("started_ts") == F.col("_ts"))
+    return reported.join(base, same, "left").select("week_beg_dt", "program_id", "run_dt", "first_igmb", "growth",
+                                                    (F.col("first_igmb").cast("double") * F.col("growth")).alias("expected_igmb"), "final_igmb")

@@ -348,3 +348,21 @@ def publisher_retention(spark: SparkSession, root: str) -> DataFrame:
     """How many of the publishers won in a month still sell in each later one, per market."""
     t = Tables(spark, root)
     return publishers.publisher_retention(t.txn_fact, t.market_programs)
+
+
+def final_igmb_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Each week's final iGMB, foretold on the day of its first report."""
+    t = Tables(spark, root)
+    return run_log.final_igmb_estimate(t.txn_fact, t.refresh_runs, t.retail_calendar)
+
+
+def market_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """What each market's weekly change in iGMB comes from."""
+    t = Tables(spark, root)
+    return reports.market_change_drivers(t.publisher_perf, t.retail_calendar, t.market_programs)
+
+
+def top_list_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The published leaders of each market against the order by true sales."""
+    t = Tables(spark, root)
+    return ranking.top_list_audit(t.publisher_perf, t.publisher_accounts, t.publisher_models, t.retail_calendar, t.market_programs, RUN_DATE)
