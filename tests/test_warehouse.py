@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import compare
 from topline import schemas
+from topline.__main__ import refresh_in_new_process
 from topline.operators.merge import publisher_daily
 from topline.plans.catch_up import catch_up, missed_runs
 from topline.plans.weekly import WeeklyStore, weekly_refresh
@@ -75,3 +76,14 @@ def test_missed_runs_are_made_once(spark):
     assert catch_up(spark, base, MONDAY + dt.timedelta(days=6), run) == [MONDAY]
     assert catch_up(spark, base, MONDAY, run) == [] and made == [MONDAY - dt.timedelta(days=7), "stopped", MONDAY]
     assert missed_runs(spark.read.parquet(base).where(F.lit(False)), MONDAY) == [MONDAY]
+
+
+def test_a_run_in_a_new_process_has_a_spark_of_its_own(spark, monkeypatch):
+    """spark-submit leaves the way to its Spark in the environment. The error says what stopped the run."""
+    way = spark.sparkContext._gateway.gateway_parameters
+    monkeypatch.setenv("PYSPARK_GATEWAY_PORT", str(way.port))
+    monkeypatch.setenv("PYSPARK_GATEWAY_SECRET", way.auth_token)
+    base = scratch_dir(spark, "process-test")
+    with pytest.raises(RuntimeError, match="no_such_schema"):
+        refresh_in_new_process(spark, ["--database", "no_such_schema"], base, MONDAY)
+    assert [r.outcome for r in spark.read.parquet(f"{base}/refresh_runs").collect()] == ["FAILED"]
