@@ -5,6 +5,7 @@ import os
 import random
 import re
 import textwrap
+import time
 import zlib
 from collections import Counter
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from topline.llm import contamination, fuzzy_lines, licenses, line_rules, ngram_join, packing, quality, repeats, ring, suffix_tree
 from topline.llm.fm_index import FMIndex
+from topline.llm.jaccard import overlap_links
 
 SCHEMA = "doc_id long, text string, source string, row string, id string, n long"
 SPACED = r"[^\x20\x09-\x0D]+"
@@ -296,3 +298,28 @@ def test_empty_tables(spark, docs):
                    line_rules.line_rules(none), suffix_tree.score_texts(none, F.lit(True)), quality.score_quality(none, labels, F.lit(True)),
                    packing.pack_documents(none, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))):
         assert result.count() == 0
+
+
+def test_many_sets_are_linked_like_few():
+    """The links of a large block connect exactly the sets that are similar."""
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 4000, rng.integers(1, 40)).astype(np.uint64)) for _ in range(120)]
+    sets += [np.unique(np.append(s[rng.random(len(s)) < 0.93], rng.integers(0, 4000, 2).astype(np.uint64))) for s in sets for _ in range(3)]
+
+    def groups(links):
+        group = list(range(len(sets)))
+        for a, b in links:
+            group = [group[a] if g == group[b] else g for g in group]
+        return [group.index(g) for g in group]
+
+    alike = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))]
+    assert alike and groups(overlap_links(sets, 80)) == groups(alike)
+
+
+def test_unlike_sets_of_a_block_are_not_all_compared():
+    """Each set shares common shingles with all others, but no rare one."""
+    rng = np.random.default_rng(6)
+    sets = [np.concatenate((rng.choice(50, 15, replace=False), 50 + 25 * k + np.arange(25))).astype(np.uint64) for k in range(40_000)]
+    began = time.process_time()
+    assert overlap_links(sets, 80) == []
+    assert time.process_time() - began < 20
