@@ -128,6 +128,16 @@ def test_a_phrase_in_every_document_spreads_over_buckets(spark, monkeypatch):
     assert sum(sizes) > 10_000 and max(sizes) < 300
 
 
+def test_pieces_of_a_bucket_travel_together(spark):
+    """Invented texts that share a stretch past 64 KB, under ids of any size."""
+    own, phrase = "".join(map(chr, range(0x4E00, 0x4E00 + 30_000))), "".join(map(chr, range(40, 120)))
+    rows = [(1 << 40, own + phrase), (-(1 << 33) - 3, phrase), (70_000, phrase + "x")]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r)[:4] for r in got) == [(-(1 << 33) - 3, 80, 0, 0), (70_000, 81, 80, 1), (1 << 40, 90_080, 80, 1)]
+    texts = spark.createDataFrame(rows, "doc long, text string").withColumn("print", F.lit(0).cast("long")).coalesce(1)
+    assert repeats.shared_pieces(texts).count() > 3 >= repeats.shared_pieces(texts, packed=True).count()
+
+
 def test_contamination(spark, docs, by_id, monkeypatch):
     items = [(1, " ".join(by_id[9].split()[2:30])), (10, "two, WORDS!"), (2, None), (3, "..."), (None, "one"), (4, " ".join(by_id[93].split()[500:520]))]
     benchmark = spark.createDataFrame(items, "item_id int, text string")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topline.llm.arrays import Words, mix, slices, utf8
+from topline.llm.arrays import Words, binary, edges, mix, slices, utf8
 from topline.llm.storage import stored
 
 #: Length of a repeat in bytes, length of an anchor, and anchors to choose from in each window.
@@ -23,6 +23,9 @@ ALONE = 255
 #: The bits of an anchor's hash by which documents are found to share it.
 KEY = np.uint64((1 << 48) - 1)
 
+#: How the pieces of a bucket travel. Ids and places are split, so that the parts that hardly change compress to nothing.
+PACKED = {"near": "<u2", "far": "<i8", "print": "<i8", "low": "<u4", "high": "<i4", "known": "u1"}
+
 _STEP, _BITS = np.uint64(0xD1342543DE82EF95), np.arange(0, 64, 8, dtype=np.uint64)
 
 
@@ -159,6 +162,21 @@ def _cut_out(buckets: int, crowded: np.ndarray):
     return run
 
 
+def _packed(cut):
+    """The pieces that ``cut`` gives at once, with a row for each bucket."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in cut(batches):
+            rows = rows.take(pa.array(np.argsort(rows.column("bucket").to_numpy(), kind="stable")))
+            bucket, doc, print_, at = (rows.column(c).to_numpy() for c in ("bucket", "doc", "print", "at"))
+            known = rows.column("piece").is_null().to_numpy(zero_copy_only=False)
+            bounds = edges(bucket)
+            parts = dict(zip(PACKED, (doc & 0xFFFF, doc >> 16, print_, at & 0xFFFFFFFF, at >> 32, known), strict=True))
+            data, ends = utf8(rows.column("piece"))
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array(bucket[bounds[:-1]])} | {c: binary(parts[c].astype(kind), bounds) for c, kind in PACKED.items()}
+                                             | {"pieces": binary(data, ends[bounds])})
+    return run
+
+
 def _suffix_array(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """(positions, bytes up to the end of their text) of suffixes in lexicographic order.
 
@@ -219,12 +237,12 @@ def maximal_repeats(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterat
 def _mark(table: pa.Table) -> pa.Table:
     """The parts of a bucket's stretches that a smaller document has: (doc, print, start, end)."""
     table = table.combine_chunks()
-    doc, print_, at = (table.column(c).to_numpy() for c in ("doc", "print", "at"))
+    near, far, print_, low, high, known = (utf8(table.column(c))[0].view(kind) for c, kind in PACKED.items())
+    doc, at, known = far << 16 | near, high.astype(np.int64) << 32 | low, known > 0
     start, size, place = at >> 16, at >> 8 & 255, at & 255
-    known = table.column("piece").is_null().to_numpy()
     marks = [np.stack([doc[known], print_[known], start[known], start[known] + size[known]])]
     doc, print_, start, size, place = (x[~known] for x in (doc, print_, start, size, place))
-    data, bounds = utf8(table.column("piece").filter(pa.array(~known)))
+    data, bounds = utf8(table.column("pieces"))[0], np.concatenate(([0], np.cumsum(size)))
     if len(doc):
         hashes = _hashes(data, bounds)
         least = _first_of_equals(hashes, doc)
@@ -276,10 +294,11 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return texts.select("doc", (F.lit(0).cast("long") if clash.isEmpty() else own).alias("print"), "text")
 
 
-def shared_pieces(texts: DataFrame) -> DataFrame:
+def shared_pieces(texts: DataFrame, packed: bool = False) -> DataFrame:
     """(bucket, doc, print, at, piece): what documents may share, dealt so that equal windows meet in a bucket.
 
-    A bucket holds about BUCKET pieces, also where one anchor has many more stretches than that.
+    A bucket holds about BUCKET pieces, also where one anchor has many more stretches than that. ``packed`` gives the
+    same pieces in far fewer rows, each with many pieces of a bucket in the columns PACKED and ``pieces``.
     """
     key = F.shiftrightunsigned("tag", 16)
     found = texts.mapInArrow(_find, "tag long, start long, doc long, print long, shared boolean, many long").repartition(key)
@@ -293,7 +312,10 @@ def shared_pieces(texts: DataFrame) -> DataFrame:
     windows = CHOICE * sum(r.many for r in crowded)
     buckets = 1 + ((found.agg(F.sum(F.size("at"))).first()[0] or 0) + windows) // BUCKET
     cut = _cut_out(buckets, np.array([r.key for r in crowded], np.int64).view(np.uint64))
-    return texts.join(found.select("doc", "print", "at"), ["doc", "print"]).mapInArrow(cut, "bucket long, doc long, print long, at long, piece binary")
+    held = texts.join(found.select("doc", "print", "at"), ["doc", "print"])
+    if packed:
+        return held.mapInArrow(_packed(cut), ", ".join(["bucket long", *(f"{c} binary" for c in PACKED), "pieces binary"]))
+    return held.mapInArrow(cut, "bucket long, doc long, print long, at long, piece binary")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -310,7 +332,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     and then within a task, so a text with many copies is sorted once.
     """
     texts = _texts(docs, id_col, text_col)
-    marks = shared_pieces(texts).groupBy("bucket").applyInArrow(_mark, "doc long, print long, start long, end long")
+    marks = shared_pieces(texts, packed=True).groupBy("bucket").applyInArrow(_mark, "doc long, print long, start long, end long")
     marks = marks.groupBy("doc", "print").agg(F.collect_list(F.struct("start", "end")).alias("marks"))
     return texts.join(marks, ["doc", "print"], "left").select("doc", "text", "marks").mapInArrow(
         _remove, "doc long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary").withColumnRenamed("doc", id_col)
