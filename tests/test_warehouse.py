@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import compare
 from topline import schemas
-from topline.__main__ import refresh_in_new_process
+from topline.__main__ import refresh_in_new_process, run_settings
 from topline.operators.merge import publisher_daily
 from topline.plans.catch_up import catch_up, missed_runs
 from topline.plans.weekly import WeeklyStore, weekly_refresh
@@ -87,3 +87,12 @@ def test_a_run_in_a_new_process_has_a_spark_of_its_own(spark, monkeypatch):
     with pytest.raises(RuntimeError, match="no_such_schema"):
         refresh_in_new_process(spark, ["--database", "no_such_schema"], base, MONDAY)
     assert [r.outcome for r in spark.read.parquet(f"{base}/refresh_runs").collect()] == ["FAILED"]
+
+
+def test_a_run_on_a_cluster_has_a_small_driver():
+    """Its caller waits on the same machine and keeps its memory."""
+    caller = {"spark.driver.memory": "8g", "spark.driver.extraJavaOptions": "-Duser.timezone=UTC"}
+    got = run_settings(caller | {"spark.master": "yarn"})
+    assert got["spark.driver.memory"] == "512m" and got["spark.driver.extraJavaOptions"].startswith("-Duser.timezone=UTC -XX:+UseSerialGC")
+    assert run_settings(caller | {"spark.master": "yarn"}, {"spark.driver.memory": "2g"})["spark.driver.memory"] == "2g"
+    assert run_settings(caller | {"spark.master": "local[4]"}) == caller | {"spark.master": "local[4]"}
