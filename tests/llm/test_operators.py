@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from topline.llm import contamination, fuzzy_lines, licenses, line_rules, ngram_join, packing, quality, repeats, ring, suffix_tree
+from topline.llm import contamination, fuzzy_lines, licenses, line_rules, ngram_join, packing, quality, repeats, ring, storage, suffix_tree
 from topline.llm.fm_index import FMIndex
 from topline.llm.jaccard import overlap_links
 
@@ -262,6 +262,29 @@ def test_suffix_tree_base_and_sum(docs, by_id):
         assert r.score < 0
 
 
+def shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {name for folder in folders for _, _, names in os.walk(folder.getPath()) for name in names if name.startswith("shuffle_")}
+
+
+@pytest.mark.parametrize("run", [lambda df: storage.stored(df, "sums")])
+def test_shuffle_files_go_with_their_query(spark, run):
+    before = shuffle_files(spark)
+    run(spark.range(1000).groupBy((F.col("id") % 50).alias("gram")).count())
+    end = time.time() + 10
+    while (left := shuffle_files(spark) - before) and time.time() < end:
+        time.sleep(0.1)
+    assert not left
+
+
+def test_benchmark_stage_hands_over_few_documents_at_once(spark, docs, tmp_path, monkeypatch):
+    spark.createDataFrame([("a", "one two")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    sizes = []
+    monkeypatch.setattr(corpus_pipeline, "without", lambda *_: sizes.append(int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))))
+    corpus_pipeline.drop_contaminated_documents(spark, docs, str(tmp_path))
+    assert sizes == [storage.BATCH_ROWS]
+
+
 def test_suffix_tree_keeps_contexts_of_any_share(spark):
     """Invented texts: among 600,000 other tokens, "left" is followed by "right" 40 times."""
     words = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(200)), lambda x: F.concat(F.lit("w"), F.xxhash64("id", x) % 500)))
