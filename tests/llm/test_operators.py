@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -262,12 +263,21 @@ def test_suffix_tree_base_and_sum(docs, by_id):
         assert r.score < 0
 
 
+def test_frequent_tokens_take_little_room():
+    rng = np.random.default_rng(5)
+    words = np.minimum(rng.zipf(1.3, 50_000), 20_000)
+    numbers = np.argsort(np.argsort(-np.bincount(words), kind="stable"))[words]
+    packed = suffix_tree._planes(numbers)
+    assert len(pa.compress(packed, "lz4", asbytes=True)) < 2 * len(numbers)
+    assert (suffix_tree._numbers(pa.scalar(packed)) == numbers).all()
+
+
 def shuffle_files(spark):
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
     return {name for folder in folders for _, _, names in os.walk(folder.getPath()) for name in names if name.startswith("shuffle_")}
 
 
-@pytest.mark.parametrize("run", [lambda df: storage.stored(df, "sums")])
+@pytest.mark.parametrize("run", [lambda df: storage.stored(df, "sums"), suffix_tree._filter])
 def test_shuffle_files_go_with_their_query(spark, run):
     before = shuffle_files(spark)
     run(spark.range(1000).groupBy((F.col("id") % 50).alias("gram")).count())

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topline.llm.arrays import SPACED, Words, binary, packed_by, slices, utf8
-from topline.llm.storage import stored
+from topline.llm.storage import dropping_shuffles, stored
 
 #: Text in a slice, and training tokens whose continuations one task counts.
 SLICE_BYTES, BUCKET_TOKENS = 8 << 20, 3_000_000
@@ -27,8 +27,17 @@ END = np.uint64(1)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers as four runs of bytes, lowest first: where most are small, the higher runs compress to little."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(planes: pa.Scalar) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes.as_buffer(), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as numbers into a list of the slice's distinct tokens, with each token's training count."""
+    """Texts as numbers into a list of the slice's distinct tokens, most frequent first, with each token's training count."""
     from pyspark import TaskContext
 
     part = TaskContext.get().partitionId() << 33
@@ -36,20 +45,22 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(*utf8(batch.column("text")), SPACED)
         tokens = np.insert(words.hashes(), words.first[1:], END)
         first = words.first + np.arange(len(words.first))
-        keys, at = np.unique(tokens, return_inverse=True)
+        keys, at, n = np.unique(tokens, return_inverse=True, return_counts=True)
+        order = np.argsort(-n, kind="stable")
+        keys, at = keys[order], np.argsort(order)[at]
         learn = batch.column("learn").to_numpy(zero_copy_only=False)
         counts = np.bincount(at, np.repeat(learn, np.diff(first)), len(keys)).astype(np.int64)
         whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
         yield pa.RecordBatch.from_arrays([
             pa.array([part + k]), whole(batch.column("id")), whole(pa.array(learn)), whole(pa.array(first.astype(np.int64))),
-            pa.array([at.astype("<u4").tobytes()]), whole(pa.array(keys.view(np.int64))), whole(pa.array(counts))],
+            pa.array([_planes(at)]), whole(pa.array(keys.view(np.int64))), whole(pa.array(counts))],
             ["slice", "ids", "learn", "first", "tokens", "keys", "counts"])
 
 
 def _tokens(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, first) of one slice."""
     keys = row.column("keys")[0].values.to_numpy().view(np.uint64)
-    return keys[np.frombuffer(row.column("tokens")[0].as_buffer(), "<u4")], row.column("first")[0].values.to_numpy()
+    return keys[_numbers(row.column("tokens")[0])], row.column("first")[0].values.to_numpy()
 
 
 def contexts(tokens: np.ndarray, first: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +82,8 @@ def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
 def _filter(grams: DataFrame) -> np.ndarray:
     """A bitmap with the bit of each ``gram`` set, folded to half its size as long as few bits are."""
     bit = F.col("gram").bitwiseAND(FILTER_BITS - 1) + 1
-    parts = grams.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    with dropping_shuffles(grams.sparkSession):
+        parts = grams.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
     out = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
     for part, bits in parts:
         out[part - 1] = np.frombuffer(bits, np.uint8)
@@ -298,7 +310,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                 found = found.take(pa.array(np.argsort(found.field("bucket").to_numpy())))
                 count = np.empty(len(keys), np.int64)
                 count[np.argsort(keys % np.uint64(buckets), kind="stable")] = utf8(found.field("n"))[0].view("<i8")
-                count = count[np.frombuffer(row.column("tokens")[0].as_buffer(), "<u4")]
+                count = count[_numbers(row.column("tokens")[0])]
                 base = (count + 1) / total
                 chance = probabilities(base, tokens, first, *_entries(row.column("entries")))
                 sums = [np.add.reduceat(x, first[:-1]) for x in (count > 0, np.log10(base), np.log10(chance))]
