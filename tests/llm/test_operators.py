@@ -263,6 +263,21 @@ def test_suffix_tree_base_and_sum(docs, by_id):
         assert r.score < 0
 
 
+def test_texts_are_scored_in_parts(docs, monkeypatch):
+    """What the tree has for all texts is never on disk at once, and each text is in one part."""
+    parts = []
+
+    def stored(df, purpose, *codec):
+        out = storage.stored(df, purpose, *codec)
+        if purpose == "scores":
+            parts.append(out.count())
+        return out
+
+    monkeypatch.setattr(suffix_tree, "stored", stored)
+    assert suffix_tree.score_texts(docs.repartition(16), F.lit(True)).count() == docs.count() == sum(parts)
+    assert max(parts) < 0.9 * docs.count()
+
+
 def test_frequent_tokens_take_little_room():
     rng = np.random.default_rng(5)
     words = np.minimum(rng.zipf(1.3, 50_000), 20_000)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topline.llm.arrays import SPACED, Words, binary, packed_by, slices, utf8
+from topline.llm.arrays import SPACED, Words, binary, distinct, edges, packed_by, slices, utf8
 from topline.llm.storage import dropping_shuffles, stored
 
 #: Text in a slice, and training tokens whose continuations one task counts.
@@ -22,6 +22,8 @@ DEPTH, DISCOUNT, COST = 3, 0.5, 8.0
 #: Bits of the filters that hold back sequences without an entry, at most and for each entry. A full filter lets more
 #: pass, but never drops one.
 FILTER_BITS, ENTRY_BITS = 1 << 27, 64
+#: Texts are scored in so many parts, one after the other: the tree's entries on their way to them take less disk.
+PARTS = 2
 
 END = np.uint64(1)
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -75,7 +77,9 @@ def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Index of each value in a sorted table, or -1."""
     if not len(table):
         return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    order, at = np.argsort(values), np.empty(len(values), np.int64)
+    at[order] = np.searchsorted(table, values[order])  # in ascending order, neighbours are found close to each other
+    at = np.minimum(at, len(table) - 1)
     return np.where(table[at] == values, at, -1)
 
 
@@ -134,8 +138,10 @@ def _continued(depth: int, common, often):
                 found = _continuations(batch.slice(k, 1), depth, common.value)
                 kept = _passes(often.value, found[0])
                 grams, context, shorter = (x[kept] for x in found)
-                grams, one, n = np.unique(grams, return_index=True, return_counts=True)
-                columns = (grams, context[one], shorter[one], n)
+                order = np.argsort(grams)
+                at = edges(grams[order])
+                one = order[at[:-1]]
+                columns = (grams[one], context[one], shorter[one], np.diff(at))
                 yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in columns], ["gram", "context", "shorter", "n"])
     return run
 
@@ -187,8 +193,8 @@ def _wanted(shared, buckets: int):
                 for depth in range(DEPTH + 1):
                     before, inside = contexts(tokens, first, depth)
                     grams = before[inside] * BASE + tokens[inside]
-                    found.append(np.unique(grams[_passes(shared.value, grams)]))
-                grams = np.unique(np.concatenate(found))
+                    found.append(distinct(grams[_passes(shared.value, grams)]))
+                grams = distinct(np.concatenate(found))
                 sent = packed_by(grams >> np.uint64(32), buckets, {"grams": grams}, {"grams": "<u8"})
                 yield pa.RecordBatch.from_pydict({"slice": pa.repeat(row.column("slice")[0], len(sent["bucket"]))} | sent)
     return run
@@ -291,15 +297,12 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     buckets = 1 + coded.agg(F.sum(F.octet_length("tokens"))).first()[0] // 4 // BUCKET_TOKENS if coded.head(1) else 1
     words = coded.select("slice", "keys", "counts").mapInArrow(_vocabulary(buckets), "slice long, bucket long, keys binary, n binary")
     words = stored(words.groupBy("bucket").applyInArrow(_summed, "slice long, bucket long, n binary, keys binary, tokens long, known long"), "words")
-    n, distinct = (x or 0 for x in words.agg(F.sum("tokens"), F.sum("known")).first())
-    total = float(n + distinct + 1)
+    n, known = (x or 0 for x in words.agg(F.sum("tokens"), F.sum("known")).first())
+    total = float(n + known + 1)
     common = words.where("slice = -1").select("keys", "n").mapInArrow(_common, "gram long, n long")
     tree = grow(coded, common.select("gram", "n", ((F.col("n") + 1) / F.lit(total)).alias("chance")), buckets)
-    wanted = coded.select("slice", "first", "tokens", "keys").mapInArrow(
-        _wanted(docs.sparkSession.sparkContext.broadcast(_filter(tree)), buckets), "slice long, bucket long, grams binary")
+    shared = docs.sparkSession.sparkContext.broadcast(_filter(tree))
     dealt = tree.withColumn("bucket", F.shiftrightunsigned("gram", 32) % buckets)
-    entries = wanted.groupBy("bucket").cogroup(dealt.groupBy("bucket")).applyInArrow(_answers, f"slice long, {', '.join(f'{c} binary' for c in ENTRIES)}")
-    entries = entries.groupBy("slice").agg(F.collect_list(F.struct(*ENTRIES)).alias("entries"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -319,6 +322,14 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                     pa.array(np.full(len(first) - 1, n, np.int64)), pa.array(sums[1]), pa.array(sums[2])],
                     ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    counts = words.where("slice >= 0").groupBy("slice").agg(F.collect_list(F.struct("bucket", "n")).alias("n"))
-    return coded.select("slice", "ids", "first", "tokens", "keys").join(counts, "slice").join(entries, "slice", "left").mapInArrow(
-        scored, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumnRenamed("id", id_col)
+    scores = []
+    for part in range(PARTS):
+        texts, counts = (df.where(F.pmod(F.xxhash64("slice"), F.lit(PARTS)) == part) for df in (coded, words.where("slice >= 0")))
+        wanted = texts.select("slice", "first", "tokens", "keys").mapInArrow(_wanted(shared, buckets), "slice long, bucket long, grams binary")
+        entries = wanted.groupBy("bucket").cogroup(dealt.groupBy("bucket")).applyInArrow(_answers, f"slice long, {', '.join(f'{c} binary' for c in ENTRIES)}")
+        entries = entries.groupBy("slice").agg(F.collect_list(F.struct(*ENTRIES)).alias("entries"))
+        counts = counts.groupBy("slice").agg(F.collect_list(F.struct("bucket", "n")).alias("n"))
+        scores.append(stored(texts.select("slice", "ids", "first", "tokens", "keys").join(counts, "slice").join(entries, "slice", "left").mapInArrow(
+            scored, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"), "scores"))
+    shared.unpersist()
+    return reduce(DataFrame.unionByName, scores).withColumnRenamed("id", id_col)
