@@ -24,10 +24,13 @@ def word_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.
 def profile(data: np.ndarray, offsets: np.ndarray, width: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
     """Sizes, fingerprints and keys of texts, for ``similar_groups``."""
     sets = word_shingles(data, offsets, width)
-    one, two = (np.array([mix(s ^ side).sum(dtype=np.uint64) for s in sets], np.uint64) for side in (np.uint64(0), ~np.uint64(0)))
-    size = np.array([len(s) for s in sets])
-    keys = minhash_keys(np.concatenate(sets), np.concatenate(([0], np.cumsum(size))), band_count(percent, ROWS, MISSED), ROWS)
-    return size, one, two, keys
+    size, values = np.array([len(s) for s in sets]), np.concatenate(sets)
+    at, full = np.concatenate(([0], np.cumsum(size))), np.flatnonzero(size)
+    prints = np.zeros((2, len(size)), np.uint64)
+    if len(full):
+        for k, side in enumerate((np.uint64(0), ~np.uint64(0))):
+            prints[k, full] = np.add.reduceat(mix(values ^ side), at[full])
+    return size, prints[0], prints[1], minhash_keys(values, at, band_count(percent, ROWS, MISSED), ROWS)
 
 
 def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topline.llm.arrays import SPACED, Words, slices, utf8
+from topline.llm.arrays import SPACED, Words, edges, mix, slices, utf8
 from topline.llm.storage import BATCH_ROWS, rows_per_batch, stored
 
 #: Number of random Fourier features, width of the kernel (in standard deviations), and ridge penalty.
@@ -41,10 +41,9 @@ def text_statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     mean = np.bincount(owner, length, len(n)) / np.maximum(n, 1)
     spread = np.sqrt(np.bincount(owner, (length - mean[owner]) ** 2, len(n)) / np.maximum(n, 1))
     again = np.bincount(owner[1:], (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1]), len(n)) if len(owner) else np.zeros(len(n))
-    order = np.lexsort((hashes, owner))
-    fresh = np.ones(len(owner), dtype=bool)
-    fresh[1:] = (hashes[order][1:] != hashes[order][:-1]) | (owner[1:] != owner[:-1])
-    distinct = np.bincount(owner, fresh, len(n))
+    keys = mix(hashes + mix(np.arange(len(n)))[owner])  # one for each word of each text: a single sort, not one by two columns
+    order = np.argsort(keys)
+    distinct = np.bincount(owner[order[edges(keys[order])[:-1]]], minlength=len(n))
     columns = [np.log1p(size), np.log1p(n), mean, spread, again / np.maximum(n, 1), distinct / np.maximum(n, 1) ** 0.8]
     return np.column_stack([*columns, np.sqrt(mixed / np.maximum(size, 1)[:, None])]).astype(np.float32)
 
